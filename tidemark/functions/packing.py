@@ -43,4 +43,4 @@ def packed_hash(packed: Column | str = "packed") -> Column:
     """The tail read as a signed 64-bit decimal; null when absent, malformed or out of range."""
     c = F.col(packed) if isinstance(packed, str) else packed
     tail = packed_tail(c)
-    return F.when(has_caret(c) & tail.rlike(SIGNED_DECIMAL), F.try_cast(tail, "bigint"))
+    return F.when(has_caret(c) & tail.rlike(SIGNED_DECIMAL), tail.try_cast("bigint"))

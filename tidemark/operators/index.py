@@ -56,7 +56,7 @@ def index_quarantine(index_lines: DataFrame) -> DataFrame:
         .when(F.instr(row, '"') > 0, F.lit("quote in record"))
         .when(row == "", F.lit("empty record"))
     )
-    return index_lines.select(*DUMP, "file_name", "packed", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return index_lines.select("dump_dir", *TABLE, "file_name", "packed", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def complete_dumps(files: DataFrame) -> DataFrame:

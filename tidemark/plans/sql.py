@@ -26,8 +26,8 @@ day_pairs AS (
     SELECT c.schema_name, c.table_name, c.snapshot_date
     FROM backups c JOIN backups p
       ON p.schema_name = c.schema_name AND p.table_name = c.table_name
-     AND p.snapshot_date = c.snapshot_date - INTERVAL 1 DAY
-    WHERE c.snapshot_date BETWEEN DATE '{first}' + INTERVAL 1 DAY AND DATE '{last}'
+     AND p.snapshot_date = c.snapshot_date - 1
+    WHERE c.snapshot_date BETWEEN DATE '{first}' + 1 AND DATE '{last}'
 )"""
 
 #: Lines of D absent from D-1, for every day pair.
@@ -38,5 +38,5 @@ daily_delta AS (
     WHERE NOT EXISTS (
         SELECT 1 FROM data p
         WHERE p.schema_name = d.schema_name AND p.table_name = d.table_name
-          AND p.snapshot_date = d.snapshot_date - INTERVAL 1 DAY AND p.line = d.line)
+          AND p.snapshot_date = d.snapshot_date - 1 AND p.line = d.line)
 )"""
