@@ -217,3 +217,67 @@ def snapshot_select(src: BackupSource, table_ref: str, prev=None, curr=None) ->
         .filter(F.col("snapshot_date").isin(sorted({p, c})))
         .select("snapshot_date", "line")
     )
+
+
+# --- many pairs at once ---------------------------------------------------------------------
+#
+# A *pairs* DataFrame asks for several deltas in one job: ``pair_id, schema_name,
+# table_name, prev_date, curr_date``. It is small (one row per requested delta) and joins
+# the data on ``(table, date)``; adaptive execution broadcasts it when its measured size
+# allows, otherwise it is shuffled like any other side.
+
+
+def pair_status(src: BackupSource, pairs: DataFrame) -> DataFrame:
+    """Per pair: ``status`` ``ok`` or ``failed`` and the first ``error`` that applies:
+    'prev backup missing', 'curr backup missing', 'curr header missing'."""
+    from tidemark.sources.backups import catalog
+
+    cat = catalog(src.files).select(*BACKUP, "has_header")
+    prev = cat.select(*TABLE, F.col("snapshot_date").alias("prev_date"), F.lit(True).alias("_p"))
+    curr = cat.select(*TABLE, F.col("snapshot_date").alias("curr_date"), F.lit(True).alias("_c"),
+                      F.col("has_header").alias("_h"))
+    j = pairs.join(prev, [*TABLE, "prev_date"], "left").join(curr, [*TABLE, "curr_date"], "left")
+    error = (
+        F.when(F.col("_p").isNull(), F.lit("prev backup missing"))
+        .when(F.col("_c").isNull(), F.lit("curr backup missing"))
+        .when(~F.col("_h"), F.lit("curr header missing"))
+    )
+    return j.select(
+        *pairs.columns,
+        F.when(error.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+        error.alias("error"),
+    )
+
+
+def pair_deltas_from_index(index: DataFrame, pairs: DataFrame) -> DataFrame:
+    """New lines per pair from fingerprint indexes: ``pair_id, schema_name, table_name,
+    line, fingerprint, copies``.
+
+    ``index`` holds distinct lines with copies per backup, so each side of the anti join
+    sees every key once; only the fingerprint column of the earlier backups is read.
+    """
+    cur = index.join(pairs.select("pair_id", *TABLE, F.col("curr_date").alias("snapshot_date")), BACKUP)
+    prv = (
+        index.select(*BACKUP, "fingerprint")
+        .join(pairs.select("pair_id", *TABLE, F.col("prev_date").alias("snapshot_date")), BACKUP)
+        .select("pair_id", *TABLE, "fingerprint")
+    )
+    return cur.join(prv, ["pair_id", *TABLE, "fingerprint"], "left_anti").select(
+        "pair_id", *TABLE, "line", "fingerprint", "copies"
+    )
+
+
+def pair_deltas_from_lines(src: BackupSource, pairs: DataFrame) -> DataFrame:
+    """New lines per pair straight from the lines: ``pair_id, schema_name, table_name, line,
+    copies``. One grouped count over both dates of every pair."""
+    lines = data_lines(src.lines)
+    as_curr = lines.join(pairs.select("pair_id", *TABLE, F.col("curr_date").alias("snapshot_date")), BACKUP).select(
+        "pair_id", *TABLE, "line", F.lit(1).alias("_c"), F.lit(0).alias("_p")
+    )
+    as_prev = lines.join(pairs.select("pair_id", *TABLE, F.col("prev_date").alias("snapshot_date")), BACKUP).select(
+        "pair_id", *TABLE, "line", F.lit(0).alias("_c"), F.lit(1).alias("_p")
+    )
+    counted = as_curr.unionByName(as_prev).groupBy("pair_id", *TABLE, "line").agg(
+        F.sum("_c").alias("copies"), F.sum("_p").alias("_prev")
+    )
+    return counted.filter((F.col("copies") > 0) & (F.col("_prev") == 0)).select("pair_id", *TABLE, "line", "copies")

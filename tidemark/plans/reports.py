@@ -409,10 +409,11 @@ def run_request_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.validate_requests(read_table(spark, source_dir, "delta_requests")).drop("dup_root")
 
 
-REQUEST_VALIDATION_SQL = r"""
-WITH r AS (SELECT DISTINCT ON (request_id) * FROM delta_requests ORDER BY request_id),
+#: Validated requests as CTE ``x``: one row per request_id with resolved dates and reason.
+REQUEST_CTES = r"""
+r AS (SELECT DISTINCT ON (request_id) * FROM delta_requests ORDER BY request_id),
 v AS (
-    SELECT request_id, trim(table_ref) AS t, prev_date AS p0,
+    SELECT request_id, trim(table_ref) AS t, prev_date AS p0, dup_root,
            CASE WHEN curr_date IS NULL THEN submitted_at::DATE
                 WHEN regexp_full_match(curr_date, '[0-9]{{8}}') THEN try_strptime(curr_date, '%Y%m%d')::DATE END AS c
     FROM r
@@ -427,8 +428,12 @@ x AS (
                    WHEN p >= c THEN 'prev not before curr'
                    WHEN NOT regexp_full_match(t, '[^.\s]+\.[^.\s]+') THEN 'bad table' END AS reason
     FROM w
+)"""
+
+REQUEST_VALIDATION_SQL = (
+    "WITH" + REQUEST_CTES
+    + "\nSELECT request_id, t AS table_ref, p AS prev_date, c AS curr_date, reason IS NULL AS valid, reason FROM x"
 )
-SELECT request_id, t AS table_ref, p AS prev_date, c AS curr_date, reason IS NULL AS valid, reason FROM x"""
 
 
 # --- estimates -------------------------------------------------------------------------------
