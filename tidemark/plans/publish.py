@@ -136,8 +136,14 @@ def publish_one(spark: SparkSession, stored: DataFrame, pub: Publication, labels
         write_marker(spark, path, pub.distinct_new)
 
 
-def publish_all(spark: SparkSession, stored: DataFrame, pubs: list[Publication]) -> None:
-    """Publish every delta; a failure is recorded on its publication and stops no other.
+def publish_all(
+    spark: SparkSession,
+    stored: DataFrame,
+    pubs: list[Publication],
+    labels: dict[int, set[str]] | None = None,
+) -> None:
+    """Publish every delta (only the destinations in ``labels[pair_id]`` when given); a
+    failure is recorded on its publication and stops no other.
 
     Publications sharing a primary folder are written one after another in ``pair_id``
     order (the last one wins, as it would in sequence); different folders in parallel.
@@ -149,7 +155,7 @@ def publish_all(spark: SparkSession, stored: DataFrame, pubs: list[Publication])
     def run(group: list[Publication]) -> None:
         for pub in group:
             try:
-                publish_one(spark, stored, pub)
+                publish_one(spark, stored, pub, None if labels is None else labels.get(pub.pair_id, set()))
             except Exception as exc:
                 # One table's failure is reported on its row and must not stop the batch.
                 pub.error = f"publish failed: {str(exc).splitlines()[0] if str(exc) else type(exc).__name__}"
