@@ -33,14 +33,11 @@ class MissingBackupError(RuntimeError):
 def tables_with_backups(src: BackupSource, days: list[_dt.date]) -> DataFrame:
     """``schema_name, table_name`` of tables having a backup on every one of ``days``."""
     wanted = sorted(set(days))
-    return (
-        existing_backups(src.files)
-        .filter(F.col("snapshot_date").isin(wanted))
-        .groupBy(*TABLE)
-        .agg(F.count_distinct("snapshot_date").alias("_d"))
-        .filter(F.col("_d") == len(wanted))
-        .select(*TABLE)
+    labels = [d.strftime("%Y%m%d") for d in wanted]
+    present = src.files.filter(F.col("dump_dir").isin(labels)).groupBy(*TABLE).agg(
+        F.count_distinct("dump_dir").alias("_days")
     )
+    return present.filter(F.col("_days") == len(labels)).select(*TABLE)
 
 
 def line_pair_counts(src: BackupSource, prev: _dt.date, curr: _dt.date) -> DataFrame:

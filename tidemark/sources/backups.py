@@ -63,6 +63,10 @@ def catalog(files: DataFrame) -> DataFrame:
     )
 
 
-def existing_backups(files: DataFrame) -> DataFrame:
-    """``schema_name, table_name, snapshot_date`` of every existing backup."""
+def existing_backups(files: DataFrame, days: list | None = None) -> DataFrame:
+    """``schema_name, table_name, snapshot_date`` of every existing backup (on ``days`` only,
+    when given: the directory names are then matched as literals, which the listing scan
+    can apply as a pushed-down filter)."""
+    if days is not None:
+        files = files.filter(F.col("dump_dir").isin([d.strftime("%Y%m%d") for d in days]))
     return backup_files(files).select(*BACKUP).distinct()
