@@ -33,8 +33,11 @@ def expand_copies(
 ) -> DataFrame:
     """One row per copy: each input row is repeated ``copies`` times and the column dropped.
 
-    With ``spread`` the chunk rows are hash-partitioned on all their columns before the
-    expansion, so the copies of a hot line are produced by many tasks.
+    With ``spread`` the chunk rows are hash-partitioned on all their columns into the
+    session's shuffle parallelism before the expansion, so the copies of a hot line are
+    produced by many tasks. The partition count is explicit because the chunk rows are
+    tiny: adaptive coalescing, which sizes partitions by shuffled bytes, would otherwise
+    pack them all into one task whatever the number of copies they stand for.
     """
     keep = [c for c in df.columns if c != copies]
     n = F.col(copies).cast("long")
@@ -48,5 +51,7 @@ def expand_copies(
         "_chunk",
     )
     if spread:
-        sized = sized.repartition(*[F.col(c) for c in keep], F.col("_chunk"))
+        setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+        sized = sized.repartition(parts, *[F.col(c) for c in keep], F.col("_chunk"))
     return sized.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k"))).alias("_i")).drop("_i")

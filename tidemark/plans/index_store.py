@@ -100,10 +100,17 @@ class IndexStore:
             & (F.col("built_at") >= F.col("_n"))
         ).drop("_d", "_n")
 
-    def read(self, entries: DataFrame | None = None) -> DataFrame:
+    def read(self, backups: DataFrame | None = None) -> DataFrame:
         """Index rows ``schema_name, table_name, snapshot_date, fingerprint, line, copies``
-        of the given manifest entries (default: the latest entry of every backup)."""
-        e = (entries if entries is not None else self.manifest()).select(*BACKUP, "run_id")
+        of the latest build of each backup (only of ``backups`` when given).
+
+        The data is joined with the (small) manifest rows on the partition columns, so
+        dynamic partition pruning reads only the folders of the wanted backups.
+        """
+        e = self.manifest()
+        if backups is not None:
+            e = e.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
+        e = e.select(*BACKUP, "run_id")
         if not hadoop.exists(self.spark, self.data_path):
             schema = "schema_name string, table_name string, snapshot_date date, fingerprint string, line string, " \
                      "copies bigint"
