@@ -51,6 +51,18 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+KEY_DDL = "schema_name string, table_name string, snapshot_date date"
+INDEX_SCHEMA = f"{KEY_DDL}, fingerprint string, line string, copies bigint"
+
+#: Characters Spark escapes as %XX in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(32)}
+
+
+def escape_partition_value(value: str) -> str:
+    """The folder-name form Spark gives a partition value."""
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+
+
 def listing_digests(files: DataFrame) -> DataFrame:
     """Per existing backup: an order-independent digest of its file listing and its newest
     file time. Two independent 64-bit hashes folded with XOR plus the file count, so no
@@ -104,19 +116,32 @@ class IndexStore:
         """Index rows ``schema_name, table_name, snapshot_date, fingerprint, line, copies``
         of the latest build of each backup (only of ``backups`` when given).
 
-        The data is joined with the (small) manifest rows on the partition columns, so
-        dynamic partition pruning reads only the folders of the wanted backups.
+        With ``backups`` only their folders are listed and read: their manifest rows (one
+        small row per requested backup) name the folders, so the cost follows the job and
+        not the size of the store. Rows are kept only when their ``run_id`` is the one the
+        manifest committed.
         """
-        e = self.manifest()
-        if backups is not None:
-            e = e.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
-        e = e.select(*BACKUP, "run_id")
-        if not hadoop.exists(self.spark, self.data_path):
-            schema = "schema_name string, table_name string, snapshot_date date, fingerprint string, line string, " \
-                     "copies bigint"
-            return self.spark.createDataFrame([], schema)
-        data = self.spark.read.parquet(self.data_path)
-        return data.join(e, [*BACKUP, "run_id"], "left_semi").select(*BACKUP, "fingerprint", "line", "copies")
+        entries = self.manifest()
+        if backups is None:
+            if not hadoop.exists(self.spark, self.data_path):
+                return self.spark.createDataFrame([], INDEX_SCHEMA)
+            data = self.spark.read.parquet(self.data_path)
+            keep = entries.select(*BACKUP, "run_id")
+        else:
+            wanted = entries.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
+            rows = wanted.filter(F.col("distinct_lines") > 0).select(*BACKUP, "run_id").collect()
+            if not rows:
+                return self.spark.createDataFrame([], INDEX_SCHEMA)
+            folders = [self.backup_folder(r["schema_name"], r["table_name"], r["snapshot_date"]) for r in rows]
+            data = self.spark.read.option("basePath", self.data_path).parquet(*folders)
+            keep = self.spark.createDataFrame([tuple(r) for r in rows], f"{KEY_DDL}, run_id string")
+        return data.join(keep, [*BACKUP, "run_id"], "left_semi").select(*BACKUP, "fingerprint", "line", "copies")
+
+    def backup_folder(self, schema: str, table: str, day: _dt.date) -> str:
+        return (
+            f"{self.data_path}/schema_name={escape_partition_value(schema)}"
+            f"/table_name={escape_partition_value(table)}/snapshot_date={day.isoformat()}"
+        )
 
     # -- building -------------------------------------------------------------------------
 
