@@ -29,7 +29,7 @@ def expand_copies(
     df: DataFrame,
     copies: str = "copies",
     chunk_rows: int = CHUNK_ROWS,
-    spread: bool = True,
+    spread: bool | int = True,
 ) -> DataFrame:
     """One row per copy: each input row is repeated ``copies`` times and the column dropped.
 
@@ -37,7 +37,8 @@ def expand_copies(
     session's shuffle parallelism before the expansion, so the copies of a hot line are
     produced by many tasks. The partition count is explicit because the chunk rows are
     tiny: adaptive coalescing, which sizes partitions by shuffled bytes, would otherwise
-    pack them all into one task whatever the number of copies they stand for.
+    pack them all into one task whatever the number of copies they stand for. An integer
+    ``spread`` gives the partition count itself (callers that know the output size).
     """
     keep = [c for c in df.columns if c != copies]
     n = F.col(copies).cast("long")
@@ -50,8 +51,13 @@ def expand_copies(
         *keep, F.least(F.lit(chunk_rows).cast("long"), F.col("_n") - F.col("_chunk") * F.lit(chunk_rows)).alias("_k"),
         "_chunk",
     )
-    if spread:
+    if spread is True:
         setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+    else:
+        parts = int(spread)
+    if parts > 1:
         sized = sized.repartition(parts, *[F.col(c) for c in keep], F.col("_chunk"))
+    elif parts == 1:
+        sized = sized.coalesce(1)
     return sized.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k"))).alias("_i")).drop("_i")

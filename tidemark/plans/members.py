@@ -129,14 +129,14 @@ def typed_text_export(spark: SparkSession, rows: DataFrame, first, last, out_roo
     lines = deltas.select(typed.DATE, typed.text_line(deltas).alias("line"))
     counted = count_copies(lines, [typed.DATE, "line"]).withColumn("pair_id", F.unix_date(typed.DATE))
     stored = publish.store_counts(counted, f"{out_root}/_work/counts")
-    stats = publish.count_stats(stored)
+    stats = publish.size_stats(stored)
     header = "|".join(sorted(typed.value_columns(rows)))
     pubs = []
     for day in day_range(first, last)[1:]:
         pid = (day - _dt.date(1970, 1, 1)).days
-        n, d = stats.get(pid, (0, 0))
+        n, d, b = stats.get(pid, (0, 0, 0))
         pub = publish.Publication(pid, "export", "members", day - _dt.timedelta(days=1), day, header,
-                                  rows_written=n, distinct_new=d)
+                                  rows_written=n, distinct_new=d, text_bytes=b)
         pub.destinations = [("primary", publish.primary_location(out_root, "export", "members", day))]
         pubs.append(pub)
     publish.publish_all(spark, stored, pubs)

@@ -33,6 +33,9 @@ from tidemark.sources.backups import HEADER_FILE, SUCCESS_FILE
 #: Concurrent destination writes (each one a distributed Spark job).
 PUBLISH_THREADS = 8
 
+#: Uncompressed text bytes aimed at per output file; a delta smaller than this is one file.
+TARGET_FILE_BYTES = 128 << 20
+
 
 class MissingHeaderError(RuntimeError):
     """The later backup has no ``_HEADER_000``; nothing is written."""
@@ -46,15 +49,21 @@ def dup_location(dup_root: str, schema: str, table: str, curr: _dt.date) -> str:
     return f"{dup_root.rstrip('/')}/{schema}/{table}/{day_label(curr)}"
 
 
-def text_lines(counts: DataFrame) -> DataFrame:
+def output_files(text_bytes: int) -> int:
+    """Number of files for a delta of ``text_bytes`` uncompressed bytes."""
+    return max(1, -(-int(text_bytes) // TARGET_FILE_BYTES))
+
+
+def text_lines(counts: DataFrame, files: int | None = None) -> DataFrame:
     """One ``value`` row per delta line copy, refusing lines that text cannot carry.
 
     A null or a line break inside a record would change the data when read back, so such a
-    line fails the job (on the executor, before anything is committed).
+    line fails the job (on the executor, before anything is committed). ``files`` sets how
+    many tasks (and so files) produce the copies; by default the session's parallelism.
     """
     bad = F.col("line").isNull() | F.col("line").contains("\n") | F.col("line").contains("\r")
     checked = F.when(bad, F.raise_error(F.lit("delta line holds a null or a line break; publish it as Parquet")))
-    return expand_copies(counts.select("line", "copies")).select(
+    return expand_copies(counts.select("line", "copies"), spread=True if files is None else files).select(
         F.coalesce(checked.cast("string"), F.col("line")).alias("value")
     )
 
@@ -102,6 +111,7 @@ class Publication:
     destinations: list[tuple[str, str]] = field(default_factory=list)  # (label, path)
     rows_written: int = 0
     distinct_new: int = 0
+    text_bytes: int = 0
     error: str | None = None
 
 
@@ -120,8 +130,17 @@ def store_counts(pair_counts: DataFrame, path: str) -> DataFrame:
 
 def count_stats(stored: DataFrame) -> dict[int, tuple[int, int]]:
     """``pair_id -> (rows_written, distinct_new)``: one small row per published delta."""
-    rows = stored.groupBy("pair_id").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("d")).collect()
-    return {int(r["pair_id"]): (int(r["n"]), int(r["d"])) for r in rows}
+    return {k: (n, d) for k, (n, d, _) in size_stats(stored).items()}
+
+
+def size_stats(stored: DataFrame) -> dict[int, tuple[int, int, int]]:
+    """``pair_id -> (rows_written, distinct_new, text_bytes)``, one small row per delta."""
+    rows = stored.groupBy("pair_id").agg(
+        F.sum("copies").alias("n"),
+        F.count(F.lit(1)).alias("d"),
+        F.sum((F.octet_length("line") + 1) * F.col("copies")).alias("b"),
+    ).collect()
+    return {int(r["pair_id"]): (int(r["n"]), int(r["d"]), int(r["b"])) for r in rows}
 
 
 def publish_one(spark: SparkSession, stored: DataFrame, pub: Publication, labels: set[str] | None = None) -> None:
@@ -130,7 +149,7 @@ def publish_one(spark: SparkSession, stored: DataFrame, pub: Publication, labels
     for label, path in pub.destinations:
         if labels is not None and label not in labels:
             continue
-        write_text(text_lines(part), path)
+        write_text(text_lines(part, output_files(pub.text_bytes)), path)
         if pub.header is not None:
             write_header(spark, path, pub.header)
         write_marker(spark, path, pub.distinct_new)
