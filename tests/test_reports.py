@@ -16,6 +16,7 @@ CASES = [
     ("table_churn_by_schema", lambda s, d: r.run_table_churn_by_schema(s, d, F, L), r.TABLE_CHURN_BY_SCHEMA_SQL,
      SPAN),
     ("snapshot_equal", lambda s, d: r.run_snapshot_equal(s, d, F, L), r.SNAPSHOT_EQUAL_SQL, SPAN),
+    ("daily_churn", lambda s, d: r.run_daily_churn(s, d, F, L), r.DAILY_CHURN_SQL, SPAN),
     ("record_first_seen", r.run_record_first_seen, r.RECORD_FIRST_SEEN_SQL, {}),
     ("record_lifespan", r.run_record_lifespan, r.RECORD_LIFESPAN_SQL, {}),
     ("never_seen_before", r.run_never_seen_before, r.NEVER_SEEN_BEFORE_SQL, {}),

@@ -142,6 +142,40 @@ def snapshot_equal(src: BackupSource, first, last) -> DataFrame:
     )
 
 
+def daily_churn(src: BackupSource, first, last) -> DataFrame:
+    """Per day pair: lines added and removed (with repeats) and the net change in size.
+
+    ``new_lines`` counts D's lines absent from D-1 (the daily delta), ``removed_lines``
+    D-1's lines absent from D, ``net_change`` the difference of the two backups' line counts
+    (so repeats gained or lost on lines present on both days show there only).
+    """
+    counts = line_counts(src, first, last)
+    p = line_presence(counts)
+    new = p.filter(_is_new()).groupBy(*BACKUP).agg(F.sum("copies").alias("new_lines"))
+    removed = (
+        p.filter(F.col("next_seen").isNull() | (F.col("next_seen") != F.date_add("snapshot_date", 1)))
+        .select(*TABLE, F.date_add("snapshot_date", 1).alias("snapshot_date"), "copies")
+        .groupBy(*BACKUP)
+        .agg(F.sum("copies").alias("removed_lines"))
+    )
+    totals = counts.groupBy(*BACKUP).agg(F.sum("copies").alias("_total"))
+    prior = totals.select(*TABLE, F.date_add("snapshot_date", 1).alias("snapshot_date"), F.col("_total").alias("_prior"))
+    j = (
+        day_pairs(src, first, last)
+        .join(new, BACKUP, "left")
+        .join(removed, BACKUP, "left")
+        .join(totals, BACKUP, "left")
+        .join(prior, BACKUP, "left")
+        .fillna(0, ["new_lines", "removed_lines", "_total", "_prior"])
+    )
+    return j.select(
+        *BACKUP,
+        F.col("new_lines").cast("bigint").alias("new_lines"),
+        F.col("removed_lines").cast("bigint").alias("removed_lines"),
+        (F.col("_total") - F.col("_prior")).cast("bigint").alias("net_change"),
+    )
+
+
 def record_first_seen(src: BackupSource) -> DataFrame:
     """Per distinct line of each table: first backup date and number of dates with it."""
     return (

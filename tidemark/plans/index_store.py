@@ -16,8 +16,8 @@ time, the line counts and the ``run_id`` stamped on the data rows. An index is t
 only when its latest manifest row uses the current algorithm, matches the current listing
 and is newer than every file of the backup. Data rows are read only together with their
 manifest row's ``run_id``, so leftovers of an interrupted or superseded build are never
-read. A rebuild replaces just the partitions of the backups being rebuilt (dynamic
-partition overwrite); valid indexes are never rewritten.
+read. The store is append-only: a rebuild adds a new build beside the old one and commits
+it in the manifest; no index file is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -181,8 +181,7 @@ class IndexStore:
         # and packs small ones together, so each index folder gets a few well-sized files.
         (
             index.hint("rebalance", *BACKUP)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .partitionBy(*BACKUP)
             .parquet(self.data_path)

@@ -120,6 +120,31 @@ GROUP BY ALL"""
 )
 
 
+def run_daily_churn(spark: SparkSession, source_dir: str, first, last) -> DataFrame:
+    return history.daily_churn(read_backup_tables(spark, source_dir), first, last)
+
+
+DAILY_CHURN_SQL = (
+    "WITH" + BACKUP_CTES + "," + DAY_PAIRS_CTE + """,
+cnt AS (SELECT schema_name, table_name, snapshot_date, line, count(*) AS n FROM data GROUP BY ALL),
+tot AS (SELECT schema_name, table_name, snapshot_date, sum(n) AS n FROM cnt GROUP BY ALL)
+SELECT dp.schema_name, dp.table_name, dp.snapshot_date,
+    coalesce((SELECT sum(c.n) FROM cnt c WHERE c.schema_name = dp.schema_name AND c.table_name = dp.table_name
+              AND c.snapshot_date = dp.snapshot_date AND NOT EXISTS (
+                  SELECT 1 FROM cnt q WHERE q.schema_name = c.schema_name AND q.table_name = c.table_name
+                  AND q.snapshot_date = c.snapshot_date - 1 AND q.line = c.line)), 0)::BIGINT AS new_lines,
+    coalesce((SELECT sum(c.n) FROM cnt c WHERE c.schema_name = dp.schema_name AND c.table_name = dp.table_name
+              AND c.snapshot_date = dp.snapshot_date - 1 AND NOT EXISTS (
+                  SELECT 1 FROM cnt q WHERE q.schema_name = c.schema_name AND q.table_name = c.table_name
+                  AND q.snapshot_date = c.snapshot_date + 1 AND q.line = c.line)), 0)::BIGINT AS removed_lines,
+    (coalesce((SELECT t.n FROM tot t WHERE t.schema_name = dp.schema_name AND t.table_name = dp.table_name
+               AND t.snapshot_date = dp.snapshot_date), 0)
+     - coalesce((SELECT t.n FROM tot t WHERE t.schema_name = dp.schema_name AND t.table_name = dp.table_name
+                 AND t.snapshot_date = dp.snapshot_date - 1), 0))::BIGINT AS net_change
+FROM day_pairs dp"""
+)
+
+
 # --- line histories --------------------------------------------------------------------------
 
 
