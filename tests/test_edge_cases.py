@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.oracle import bag
+from tidemark.functions.fingerprint import line_fingerprint
+from tidemark.functions.packing import pack, packed_record
 from tidemark.operators import diff, typed
-from tidemark.plans import jobs
+from tidemark.operators import bag as bag_ops
+from tidemark.operators.bag import count_copies
+from tidemark.operators.index import index_quarantine, index_scan, unpack
+from tidemark.plans import jobs, publish
+from tidemark.sources.dumps import dump_dir, read_hashed_dumps
 from tidemark.sources.tables import BackupSource
 from tidemark.sources.text import read_text_backups
 
@@ -94,10 +100,9 @@ def test_record_semantics(spark, name, prev, curr, delta, count):
 
 def test_hot_line_is_expanded_across_tasks(spark):
     # One line with far more copies than a chunk holds must come back exactly.
-    from tidemark.operators.bag import expand_copies
 
     df = spark.createDataFrame([("hot", 200_003), ("cold", 2)], "line string, copies bigint")
-    out = expand_copies(df, chunk_rows=1000)
+    out = bag_ops.expand_copies(df, chunk_rows=1000)
     assert out.groupBy("line").count().orderBy("line").collect() == [("cold", 2), ("hot", 200_003)]
     assert out.rdd.getNumPartitions() > 1
 
@@ -149,8 +154,6 @@ def test_typed_equality_rules(spark, left, right, equal):
 
 
 def test_text_sink_refuses_line_breaks(spark, scratch_dir):
-    from tidemark.plans import publish
-
     # Made up for the test: a record with an embedded line break.
     counts = spark.createDataFrame([("a\nb", 1)], "line string, copies bigint")
     with pytest.raises(Exception, match="line break"):
@@ -158,8 +161,21 @@ def test_text_sink_refuses_line_breaks(spark, scratch_dir):
 
 
 def test_unpack_inverts_pack(spark):
-    from tidemark.functions.packing import pack, packed_record
-
     lines = ["a^b", "^", "", "x^7", '"q', "漢^^"]
     df = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("packed", pack("line", F.lit("ff")))
     assert [r[0] for r in df.select(packed_record("packed")).collect()] == lines
+
+
+def test_packed_index_round_trip_through_text_files(spark, scratch_dir):
+    lines = ["a^b", "^", "x^7", '"q', "é", "plain", "plain"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    index = count_copies(df, ["line"]).withColumn("fingerprint", line_fingerprint("line"))
+    root = f"{scratch_dir}/in"
+    publish.write_packed_index(index, dump_dir(root, D2, "s", "t"))
+    packed = read_hashed_dumps(spark, root, [D1, D2], [("s", "t")])
+    back = unpack(packed)
+    assert bag(r.row for r in back.collect()) == bag(lines)
+    assert all(r.tail == r.fp for r in back.withColumn("fp", line_fingerprint("row")).collect())
+    assert {r.dump_dir for r in packed.collect()} == {"20240102H"}
+    # The SHA-256 tail is not a 64-bit decimal, so the old reader would set every line aside.
+    assert index_scan(packed).count() == 0 and index_quarantine(packed).count() == len(lines)

@@ -19,10 +19,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import parse_day
+from tidemark.functions.dates import parse_day, resolve_pair
 from tidemark.functions.fingerprint import line_fingerprint
 from tidemark.operators.bag import count_copies, expand_copies
-from tidemark.sources.backups import BACKUP, TABLE, data_lines, existing_backups
+from tidemark.sources.backups import BACKUP, TABLE, catalog, data_lines, existing_backups
 from tidemark.sources.tables import BackupSource
 
 
@@ -203,8 +203,6 @@ def snapshot_select(src: BackupSource, table_ref: str, prev=None, curr=None) ->
     Dates are ``YYYYMMDD`` (curr defaults to today UTC, prev to the day before curr). A bad
     date or a missing backup fails here, naming it; an existing empty backup gives no rows.
     """
-    from tidemark.functions.dates import resolve_pair
-
     schema, table = split_table_ref(table_ref)
     p, c = resolve_pair(prev, curr)
     require_backups(src, schema, table, [p, c])
@@ -227,8 +225,6 @@ def snapshot_select(src: BackupSource, table_ref: str, prev=None, curr=None) ->
 def pair_status(src: BackupSource, pairs: DataFrame) -> DataFrame:
     """Per pair: ``status`` ``ok`` or ``failed`` and the first ``error`` that applies:
     'prev backup missing', 'curr backup missing', 'curr header missing'."""
-    from tidemark.sources.backups import catalog
-
     cat = catalog(src.files).select(*BACKUP, "has_header")
     prev = cat.select(*TABLE, F.col("snapshot_date").alias("prev_date"), F.lit(True).alias("_p"))
     curr = cat.select(*TABLE, F.col("snapshot_date").alias("curr_date"), F.lit(True).alias("_c"),

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_label
+from tidemark.functions.packing import pack
 from tidemark.operators.bag import expand_copies
 from tidemark.sources import hadoop
 from tidemark.sources.backups import HEADER_FILE, SUCCESS_FILE
@@ -77,6 +78,14 @@ def write_text(lines: DataFrame, path: str) -> None:
     )
 
 
+def write_packed_index(index: DataFrame, path: str) -> None:
+    """Write index rows (``line``, ``fingerprint``, ``copies``) in the caret-packed text form,
+    one ``<line>^<fingerprint>`` per copy, gzip; the fingerprint is the text after the last
+    caret, so lines holding carets read back unchanged."""
+    packed = index.select(pack("line", "fingerprint").alias("line"), "copies")
+    write_text(text_lines(packed), path)
+
+
 def write_header(spark: SparkSession, path: str, header: str) -> None:
     hadoop.write_bytes(spark, f"{path}/{HEADER_FILE}", (header + "\n").encode("utf-8"))
 
