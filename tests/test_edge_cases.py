@@ -58,6 +58,24 @@ def test_full_job_from_text_directories(spark, scratch_dir):
     assert [(r.status, r.rows_written, r.distinct_new) for r in report] == [("ok", 3, 2)]
 
 
+def test_text_jobs_refuse_missing_backup_and_missing_header(spark, scratch_dir):
+    from tidemark.operators.diff import MissingBackupError
+
+    root = f"{scratch_dir}/in"
+    _write(f"{root}/20240102/shop/items/part-0", ["1|ant"])  # no header in this backup
+    _write(f"{root}/20240103/shop/items/_HEADER_000", ["id|name"])
+    _write(f"{root}/20240103/shop/items/part-0", [])  # an existing, empty backup
+    src = read_text_backups(spark, root, [D1, D2, dt.date(2024, 1, 3)])
+    with pytest.raises(MissingBackupError, match="20240101"):
+        jobs.table_delta(spark, src, "shop.items", "20240101", "20240102", out_root=f"{scratch_dir}/a")
+    with pytest.raises(publish.MissingHeaderError, match="20240102"):
+        jobs.table_delta(spark, src, "shop.items", "20240103", "20240102", out_root=f"{scratch_dir}/b")
+    assert not os.path.exists(f"{scratch_dir}/a") and not os.path.exists(f"{scratch_dir}/b")
+    empty = jobs.table_delta(spark, src, "shop.items", "20240102", "20240103", out_root=f"{scratch_dir}/c")
+    assert empty.count() == 0
+    assert open(f"{scratch_dir}/c/20240103T/shop/items/_SUCCESS", "rb").read() == b"0\n"
+
+
 def _source(spark, prev_lines, curr_lines):
     rows = [(D1, "s", "t", "part-0", x) for x in prev_lines] + [(D2, "s", "t", "part-0", x) for x in curr_lines]
     lines = spark.createDataFrame(rows, "snapshot_date date, schema_name string, table_name string, "

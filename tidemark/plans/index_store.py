@@ -53,6 +53,8 @@ MANIFEST_SCHEMA = T.StructType(
 
 KEY_DDL = "schema_name string, table_name string, snapshot_date date"
 INDEX_SCHEMA = f"{KEY_DDL}, fingerprint string, line string, copies bigint"
+#: Stored index rows; the backup key columns are the partition folders.
+STORED_SCHEMA = f"fingerprint string, line string, copies bigint, run_id string, {KEY_DDL}"
 
 #: Characters Spark escapes as %XX in partition folder names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(32)}
@@ -125,7 +127,7 @@ class IndexStore:
         if backups is None:
             if not hadoop.exists(self.spark, self.data_path):
                 return self.spark.createDataFrame([], INDEX_SCHEMA)
-            data = self.spark.read.parquet(self.data_path)
+            data = self.spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
             keep = entries.select(*BACKUP, "run_id")
         else:
             wanted = entries.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
@@ -133,7 +135,7 @@ class IndexStore:
             if not rows:
                 return self.spark.createDataFrame([], INDEX_SCHEMA)
             folders = [self.backup_folder(r["schema_name"], r["table_name"], r["snapshot_date"]) for r in rows]
-            data = self.spark.read.option("basePath", self.data_path).parquet(*folders)
+            data = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.data_path).parquet(*folders)
             keep = self.spark.createDataFrame([tuple(r) for r in rows], f"{KEY_DDL}, run_id string")
         return data.join(keep, [*BACKUP, "run_id"], "left_semi").select(*BACKUP, "fingerprint", "line", "copies")
 
@@ -161,7 +163,7 @@ class IndexStore:
         # were judged against is exactly the one recorded in the manifest.
         need_path = f"{self.root}/builds/{run_id}"
         current.join(valid, BACKUP, "left_anti").write.parquet(need_path)
-        need = self.spark.read.parquet(need_path)
+        need = self.spark.read.schema(f"{KEY_DDL}, listing_digest string, newest_file timestamp_ntz").parquet(need_path)
         built = None if need.isEmpty() else self._build(src, need, run_id)
         reused = valid.select(*BACKUP, "line_count", "distinct_lines", F.lit("reused").alias("action"))
         if built is None:
@@ -187,7 +189,7 @@ class IndexStore:
             .parquet(self.data_path)
         )
         written = (
-            spark.read.parquet(self.data_path)
+            spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
             .filter(F.col("run_id") == run_id)
             .groupBy(*BACKUP)
             .agg(F.sum("copies").alias("line_count"), F.count(F.lit(1)).alias("distinct_lines"))
@@ -204,4 +206,4 @@ class IndexStore:
         )
         # The manifest rows are the commit point: written only after all index data landed.
         entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return spark.read.parquet(self.manifest_path).filter(F.col("run_id") == run_id)
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).filter(F.col("run_id") == run_id)

@@ -34,6 +34,9 @@ from tidemark.sources.backups import HEADER_FILE, SUCCESS_FILE
 #: Concurrent destination writes (each one a distributed Spark job).
 PUBLISH_THREADS = 8
 
+#: Schema of the stored counted deltas (``pair_id`` is the partition folder).
+STORED_COUNTS_SCHEMA = "line string, copies bigint, pair_id bigint"
+
 #: Uncompressed text bytes aimed at per output file; a delta smaller than this is one file.
 TARGET_FILE_BYTES = 128 << 20
 
@@ -134,7 +137,7 @@ def store_counts(pair_counts: DataFrame, path: str) -> DataFrame:
         .partitionBy("pair_id")
         .parquet(path)
     )
-    return pair_counts.sparkSession.read.parquet(path)
+    return pair_counts.sparkSession.read.schema(STORED_COUNTS_SCHEMA).parquet(path)
 
 
 def count_stats(stored: DataFrame) -> dict[int, tuple[int, int]]:

@@ -104,6 +104,9 @@ def run_changed_fields(spark: SparkSession, source_dir: str, first, last) -> Dat
 
 # --- current state ---------------------------------------------------------------------------
 
+#: Stored daily delta counts (``snapshot_date`` is the partition folder).
+DELTA_COUNTS_SCHEMA = "schema_name string, table_name string, line string, copies bigint, snapshot_date date"
+
 
 def current_state_merge(
     spark: SparkSession, src: BackupSource, first, last, state_root: str
@@ -121,7 +124,7 @@ def current_state_merge(
     path = f"{state_root}/state/day={day_label(days[0])}"
     state.write.mode("overwrite").parquet(path)
     for day in days[1:]:
-        part = spark.read.parquet(deltas_path).filter(F.col("snapshot_date") == F.lit(day))
+        part = spark.read.schema(DELTA_COUNTS_SCHEMA).parquet(deltas_path).filter(F.col("snapshot_date") == F.lit(day))
         delta_lines = expand_copies(part.select(*TABLE, "line", "copies"), spread=False)
         delta_keyed = delta_lines.filter(F.instr("line", "|") > 0).withColumn(
             keyed.ID, F.substring_index("line", "|", 1)

@@ -102,3 +102,23 @@ def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return [str(st.getPath().toString()) for st in found if st.isDirectory()]
+
+
+def glob_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
+    """Files matching a Hadoop glob pattern (one listing call per path level, hidden and
+    underscore names included)."""
+    fs, p = _path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [
+        FileEntry(
+            path=str(st.getPath().toString()),
+            name=str(st.getPath().getName()),
+            size=int(st.getLen()),
+            modified_at=_dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, _dt.timezone.utc)
+            .replace(tzinfo=None),
+        )
+        for st in found
+        if st.isFile()
+    ]

@@ -53,29 +53,31 @@ def read_text_backups(
     spark: SparkSession,
     root: str,
     days: Iterable[_dt.date],
-    tables: Iterable[tuple[str, str]],
+    tables: Iterable[tuple[str, str]] | None = None,
 ) -> BackupSource:
-    """Backups of the given ``(schema, table)`` pairs on the given days under ``root``.
+    """Backups under ``root`` on the given days, of the given ``(schema, table)`` pairs or of
+    every table when ``tables`` is None.
 
-    Only the named directories are listed and read (the root is never walked), so the cost
-    follows the requested backups, not the size of the archive.
+    Each day is listed with one glob over ``<root>/<YYYYMMDD>/*/*/*`` (the root itself is
+    never walked), so the listing cost follows the requested days; the data lines are then
+    read by Spark from the backup directories that hold data files.
     """
-    listing, headers, data_dirs = [], [], []
+    wanted = None if tables is None else set(tables)
+    listing, headers, data_dirs = [], [], set()
     for day in days:
-        for schema, table in tables:
-            d = backup_dir(root, day, schema, table)
-            entries = hadoop.list_files(spark, d)
-            for e in entries:
-                listing.append(
-                    (f"{day_label(day)}/{schema}/{table}/{e.name}", day_label(day), schema, table, e.name, e.size,
-                     e.modified_at)
-                )
-                if e.name == HEADER_FILE:
-                    raw = hadoop.read_bytes(spark, e.path) or b""
-                    text = raw.decode("utf-8").splitlines()
-                    headers.append((day, schema, table, HEADER_FILE, text[0] if text else ""))
-            if any(not e.name.startswith(("_", ".")) for e in entries):
-                data_dirs.append(d)
+        label = day_label(day)
+        for e in hadoop.glob_files(spark, f"{root.rstrip('/')}/{label}/*/*/*"):
+            parts = e.path.rstrip("/").split("/")
+            schema, table = parts[-3], parts[-2]
+            if wanted is not None and (schema, table) not in wanted:
+                continue
+            listing.append((f"{label}/{schema}/{table}/{e.name}", label, schema, table, e.name, e.size, e.modified_at))
+            if e.name == HEADER_FILE:
+                raw = hadoop.read_bytes(spark, e.path) or b""
+                text = raw.decode("utf-8").splitlines()
+                headers.append((day, schema, table, HEADER_FILE, text[0] if text else ""))
+            elif not e.name.startswith(("_", ".")):
+                data_dirs.add(backup_dir(root, day, schema, table))
     files = spark.createDataFrame(listing, FILES_SCHEMA)
     header_df = spark.createDataFrame(headers, LINES_SCHEMA)
     if not data_dirs:
@@ -83,7 +85,7 @@ def read_text_backups(
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     n = F.size(parts)
-    raw = spark.read.text(data_dirs).select(
+    raw = spark.read.text(sorted(data_dirs)).select(
         F.try_to_date(F.element_at(parts, n - 3), "yyyyMMdd").alias("snapshot_date"),
         F.element_at(parts, n - 2).alias("schema_name"),
         F.element_at(parts, n - 1).alias("table_name"),
