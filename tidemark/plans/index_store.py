@@ -103,7 +103,9 @@ class IndexStore:
 
     def valid_entries(self, files: DataFrame) -> DataFrame:
         """Manifest rows still valid for the current listing of their backup."""
-        current = listing_digests(files)
+        return self._valid(listing_digests(files))
+
+    def _valid(self, current: DataFrame) -> DataFrame:
         m = self.manifest()
         return m.join(
             current.select(*BACKUP, F.col("listing_digest").alias("_d"), F.col("newest_file").alias("_n")), BACKUP
@@ -147,17 +149,27 @@ class IndexStore:
 
     # -- building -------------------------------------------------------------------------
 
-    def ensure(self, src: BackupSource, backups: DataFrame | None = None) -> DataFrame:
+    def ensure(
+        self, src: BackupSource, backups: DataFrame | None = None, days: list[_dt.date] | None = None
+    ) -> DataFrame:
         """Make sure every requested backup (default: all existing ones) has a valid index.
 
-        Returns one row per backup: ``schema_name, table_name, snapshot_date, line_count,
+        ``days``, when given, lists every date among ``backups``: it becomes a literal filter
+        on the listing and the line scan, so only those days' row groups are read. Returns
+        one row per backup: ``schema_name, table_name, snapshot_date, line_count,
         distinct_lines, action`` with action ``reused`` or ``built``. All backups that need
         an index are built by one Spark job.
         """
+        if days is not None:
+            labels = sorted({d.strftime("%Y%m%d") for d in days})
+            src = BackupSource(
+                src.lines.filter(F.col("snapshot_date").isin(sorted(set(days)))),
+                src.files.filter(F.col("dump_dir").isin(labels)),
+            )
         current = listing_digests(src.files)
         if backups is not None:
             current = current.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
-        valid = self.valid_entries(src.files).join(current, BACKUP, "left_semi")
+        valid = self._valid(current).join(current, BACKUP, "left_semi")
         run_id = uuid.uuid4().hex
         # The backups to build are frozen in a small table of their own, so the listing they
         # were judged against is exactly the one recorded in the manifest.
