@@ -89,8 +89,11 @@ def index_content_check(index_lines: DataFrame, src: BackupSource) -> DataFrame:
     """
     dumps = dump_records(index_lines).select(*TABLE, dump_dir_day("dump_dir").alias("snapshot_date"), "row")
     dump_keys = dumps.select(*BACKUP).distinct()
+    # The dump dates are few (one per dumped day); as literals they prune the line scan.
+    days = sorted(r[0] for r in dump_keys.select("snapshot_date").distinct().collect() if r[0] is not None)
     backup = (
         data_lines(src.lines)
+        .filter(F.col("snapshot_date").isin(days))
         .filter(F.col("line") != "")
         .join(dump_keys, BACKUP, "left_semi")
         .select(*BACKUP, F.col("line").alias("row"))
