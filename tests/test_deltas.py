@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,run,sql,params", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf, name, run, sql, params):
+def test_matches_result_sql(spark, sf, name, run, sql, params):
     d = sf_dir(sf)
     assert_matches_sql(run(spark, d), d, sql.format(**params))
 

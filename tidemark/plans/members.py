@@ -148,7 +148,7 @@ def run_typed_text_export(spark: SparkSession, source_dir: str, first, last) ->
     return typed_text_export(spark, _members(spark, source_dir), first, last, out)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------------
+# --- result SQL (DuckDB) ----------------------------------------------------------------
 
 _EQUAL = " AND ".join(
     f"a.{c} IS NOT DISTINCT FROM b.{c}"

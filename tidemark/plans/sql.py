@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL kept beside each query.
+"""Building blocks of the result SQL kept beside each query.
 
 Each query module carries a plain SQL statement that states, independently of the Spark
 plan, what the query returns. The statements run on DuckDB over the source tables
