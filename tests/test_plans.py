@@ -63,3 +63,37 @@ def test_earlier_index_is_read_as_fingerprints_only(spark, scratch_dir):
     # The later backup is read with its lines; the earlier one only as fingerprints.
     assert any(s.startswith("struct<fingerprint:string,run_id:string>") for s in read), read
     assert any(s.startswith("struct<fingerprint:string,line:string,copies:bigint") for s in read), read
+
+
+def test_hot_fingerprint_in_typed_diff_is_split_across_tasks(spark):
+    from tidemark.operators import typed
+
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    saved = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+        hot = F.col("id") < 150_000
+        # Three quarters of the later export are one and the same row.
+        rows = spark.range(200_000).select(
+            F.when(hot | (F.col("id") % 2 == 1), F.lit(d2)).otherwise(F.lit(d1)).alias("snapshot_date"),
+            F.when(hot, F.lit(1)).otherwise(F.col("id")).alias("member_id"),
+            F.when(hot, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("handle"),
+        )
+        df = typed.typed_pair_diff(rows, d1, d2)
+        assert len(df.collect()) == 175_000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

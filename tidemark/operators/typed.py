@@ -7,9 +7,11 @@ struct of nulls. All comparisons go through :func:`typed_fingerprint`, a SHA-256
 injective canonical encoding of the row, so joins and groupings use one narrow string key
 instead of null-safe comparisons on nested columns. Output rows keep their stored values.
 
-Anti joins keep the later export's rows in place; a fingerprint that covers a huge share
-of the rows is split across tasks by adaptive execution's skew handling, which can split
-the left side of a left-anti join.
+Anti joins keep the later export's rows in place. The earlier side is de-duplicated on a
+shuffle of its own (see :func:`distinct_keys`), so the join shuffles both inputs itself;
+that is the shape in which adaptive execution detects a fingerprint covering a huge share
+of the later rows and splits its partition over several tasks (a skew join on the left
+side of the left-anti join).
 """
 
 from __future__ import annotations
@@ -32,6 +34,21 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
     return df.withColumn("fingerprint", typed_fingerprint(df, value_columns(df)))
 
 
+def distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct ``keys`` of ``df``, grouped on the keys plus the fingerprint's length.
+
+    The extra grouping column changes nothing in the result, but it keeps this
+    aggregation's hash partitioning from matching the join keys, so the join that consumes
+    it gets its own shuffle on both sides: adaptive execution can then split a hot key of
+    the other side (it only splits joins whose inputs are both plain shuffles).
+    """
+    return (
+        df.select(*keys, F.length("fingerprint").alias("_len"))
+        .distinct()
+        .select(*keys)
+    )
+
+
 def typed_row_fingerprint(rows: DataFrame, key: str = "member_id") -> DataFrame:
     """``snapshot_date``, the key and the row's fingerprint, one row per input row."""
     return with_fingerprint(rows).select(DATE, key, "fingerprint")
@@ -42,7 +59,7 @@ def typed_pair_diff(rows: DataFrame, prev, curr) -> DataFrame:
     p, c = parse_day(prev, "prev date"), parse_day(curr, "curr date")
     cols = rows.columns
     fp = with_fingerprint(rows.filter(F.col(DATE).isin(sorted({p, c}))))
-    earlier = fp.filter(F.col(DATE) == F.lit(p)).select("fingerprint").distinct()
+    earlier = distinct_keys(fp.filter(F.col(DATE) == F.lit(p)), ["fingerprint"])
     return fp.filter(F.col(DATE) == F.lit(c)).join(earlier, "fingerprint", "left_anti").select(*cols)
 
 
@@ -51,7 +68,7 @@ def typed_daily_deltas(rows: DataFrame, first, last) -> DataFrame:
     days = day_range(first, last)
     cols = rows.columns
     fp = with_fingerprint(rows.filter(F.col(DATE).between(days[0], days[-1])))
-    prior = fp.select(F.date_add(DATE, 1).alias(DATE), "fingerprint").distinct()
+    prior = distinct_keys(fp.select(F.date_add(DATE, 1).alias(DATE), "fingerprint"), [DATE, "fingerprint"])
     return (
         fp.filter(F.col(DATE) > F.lit(days[0]))
         .join(prior, [DATE, "fingerprint"], "left_anti")
