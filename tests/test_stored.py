@@ -76,3 +76,13 @@ def test_changed_fields_matches_brute_force(spark):
             if nk.get(name) != ok.get(name):
                 want.append((s, t, day, i, name, ok.get(name), nk.get(name)))
     assert got == bag(want) and want
+
+
+def test_current_state_rerun_of_a_day_changes_nothing(spark, scratch_dir):
+    d = sf_dir("sf0.01")
+    src = read_backup_tables(spark, d)
+    root = f"{scratch_dir}/state"
+    first = bag(stored.current_state_merge(spark, src, F, L, root).collect())
+    stored.load_state_day(spark, f"{root}/daily_deltas", dt.date(2024, 5, 9), root)
+    days = [F + dt.timedelta(days=i) for i in range(1, 21)]
+    assert bag(stored.read_current_state(spark, root, days).collect()) == first and first

@@ -6,13 +6,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_label, day_range, parse_day
 from tidemark.operators import diff, keyed
 from tidemark.operators.history import daily_new_counts
-from tidemark.operators.bag import expand_copies
 from tidemark.plans.sql import BACKUP_CTES, DAILY_DELTA_CTE, DAY_PAIRS_CTE
 from tidemark.session import run_folder
 from tidemark.sources.backups import TABLE
@@ -111,28 +110,46 @@ DELTA_COUNTS_SCHEMA = "schema_name string, table_name string, line string, copie
 def current_state_merge(
     spark: SparkSession, src: BackupSource, first, last, state_root: str
 ) -> DataFrame:
-    """Keep a current copy of each tenant table keyed by id: start from the first day's
-    lines, then upsert each later day's delta into the stored state, one version folder
-    per day (the previous version is read, the new one written; lineage stays one day long).
-    The daily deltas of the whole span are computed once, by one job, and stored by day."""
+    """Keep a current copy of each tenant table keyed by id, merged day by day.
+
+    The stored table has a base (each id's line on the first day) and one folder of
+    upserts per later day: that day's delta lines, the smallest line per id. Loading a day
+    writes only its own folder (replaced when the day is loaded again), so a day costs in
+    proportion to its delta, not to the whole state. The current state is each (table, id)'s
+    row from the latest day that set it, read across base and upserts.
+    """
     days = day_range(first, last)
     start = keyed.keyed_lines(src.lines).filter(F.col("snapshot_date") == F.lit(days[0]))
-    state = keyed.latest_per_id(start, days[0])
+    keyed.latest_per_id(start, days[0]).write.mode("overwrite").parquet(f"{state_root}/base")
     deltas_path = f"{state_root}/daily_deltas"
     counts = daily_new_counts(src, days[0], days[-1]).filter(F.col("schema_name").like(keyed.TENANT_SCHEMAS))
     counts.write.mode("overwrite").partitionBy("snapshot_date").parquet(deltas_path)
-    path = f"{state_root}/state/day={day_label(days[0])}"
-    state.write.mode("overwrite").parquet(path)
     for day in days[1:]:
-        part = spark.read.schema(DELTA_COUNTS_SCHEMA).parquet(deltas_path).filter(F.col("snapshot_date") == F.lit(day))
-        delta_lines = expand_copies(part.select(*TABLE, "line", "copies"), spread=False)
-        delta_keyed = delta_lines.filter(F.instr("line", "|") > 0).withColumn(
-            keyed.ID, F.substring_index("line", "|", 1)
+        load_state_day(spark, deltas_path, day, state_root)
+    return read_current_state(spark, state_root, days[1:])
+
+
+def load_state_day(spark: SparkSession, deltas_path: str, day: _dt.date, state_root: str) -> None:
+    """Write the upserts of ``day`` (smallest delta line per id) as that day's folder."""
+    part = spark.read.schema(DELTA_COUNTS_SCHEMA).parquet(deltas_path).filter(F.col("snapshot_date") == F.lit(day))
+    lines = part.filter(F.instr("line", "|") > 0).withColumn(keyed.ID, F.substring_index("line", "|", 1))
+    keyed.latest_per_id(lines, day).write.mode("overwrite").parquet(f"{state_root}/upserts/day={day_label(day)}")
+
+
+def read_current_state(spark: SparkSession, state_root: str, days: list[_dt.date]) -> DataFrame:
+    """Each (table, id)'s latest line across the base and the given days' upserts."""
+    schema = "schema_name string, table_name string, id string, line string, updated_on date"
+    rows = spark.read.schema(schema).parquet(f"{state_root}/base")
+    if days:
+        rows = rows.unionByName(
+            spark.read.schema(schema).parquet(*[f"{state_root}/upserts/day={day_label(d)}" for d in days])
         )
-        merged = keyed.upsert_day(spark.read.parquet(path), delta_keyed, day)
-        path = f"{state_root}/state/day={day_label(day)}"
-        merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*TABLE, keyed.ID, "line", "updated_on")
+    w = Window.partitionBy(*TABLE, keyed.ID).orderBy(F.col("updated_on").desc())
+    return (
+        rows.withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") == 1)
+        .select(*TABLE, keyed.ID, "line", "updated_on")
+    )
 
 
 def run_current_state_merge(spark: SparkSession, source_dir: str, first, last) -> DataFrame:
