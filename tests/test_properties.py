@@ -6,7 +6,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidemark.operators import diff, history
+from tidemark.operators import diff, history, typed
 from tidemark.sources.tables import BackupSource
 
 ALPHABET = st.sampled_from(["a", "A", "a ", "", "^", "a^b", '"q', "é", "漢", "x|1", "x|2", "-|system|heartbeat||"])
@@ -68,3 +68,37 @@ def test_daily_deltas_against_model(spark, days):
             for x, n in model_delta(days[i - 1], days[i]).items():
                 want[(DAYS[i], x)] += n
     assert got == want
+
+
+MEMBER_DDL = ("snapshot_date date, member_id bigint, handle string, score double, seen timestamp_ntz, "
+              "tags array<string>, address struct<city:string,zip:string>")
+VALUE = st.tuples(
+    st.sampled_from([1, 2]),
+    st.sampled_from(["a", "A", "a ", "", None]),
+    st.sampled_from([0.0, -0.0, float("nan"), 1.5, None]),
+    st.sampled_from([dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 0, 1), None]),
+    st.sampled_from([["x"], ["x", "y"], ["y", "x"], [], None]),
+    st.sampled_from([("c", None), (None, None), None]),
+)
+
+
+def _canon(v):
+    if isinstance(v, float):
+        return "nan" if v != v else (0.0 if v == 0 else v)
+    if isinstance(v, list):
+        return ("list", tuple(_canon(x) for x in v))
+    if isinstance(v, tuple):  # a struct, given as a tuple or read back as a Row
+        return ("struct", tuple(_canon(x) for x in v))
+    return v
+
+
+@SETTINGS
+@given(prev=st.lists(VALUE, max_size=8), curr=st.lists(VALUE, max_size=8))
+def test_typed_diff_equals_model(spark, prev, curr):
+    rows = [(DAYS[0], *v) for v in prev] + [(DAYS[1], *v) for v in curr]
+    df = spark.createDataFrame(rows, MEMBER_DDL)
+    got = Counter(tuple(_canon(r[c]) for c in df.columns[1:]) for r in typed.typed_pair_diff(df, DAYS[0],
+                                                                                              DAYS[1]).collect())
+    seen = {tuple(_canon(x) for x in v) for v in prev}
+    want = Counter(k for k in (tuple(_canon(x) for x in v) for v in curr) if k not in seen)
+    assert got == want
