@@ -58,17 +58,18 @@ def output_files(text_bytes: int) -> int:
     return max(1, -(-int(text_bytes) // TARGET_FILE_BYTES))
 
 
-def text_lines(counts: DataFrame, files: int | None = None) -> DataFrame:
+def text_lines(counts: DataFrame, files: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One ``value`` row per delta line copy, refusing lines that text cannot carry.
 
     A null or a line break inside a record would change the data when read back, so such a
     line fails the job (on the executor, before anything is committed). ``files`` sets how
     many tasks (and so files) produce the copies; by default the session's parallelism.
+    ``keep`` names extra columns carried along (for a partitioned write).
     """
     bad = F.col("line").isNull() | F.col("line").contains("\n") | F.col("line").contains("\r")
     checked = F.when(bad, F.raise_error(F.lit("delta line holds a null or a line break; publish it as Parquet")))
-    return expand_copies(counts.select("line", "copies"), spread=True if files is None else files).select(
-        F.coalesce(checked.cast("string"), F.col("line")).alias("value")
+    return expand_copies(counts.select("line", "copies", *keep), spread=True if files is None else files).select(
+        F.coalesce(checked.cast("string"), F.col("line")).alias("value"), *keep
     )
 
 
@@ -167,18 +168,68 @@ def publish_one(spark: SparkSession, stored: DataFrame, pub: Publication, labels
         write_marker(spark, path, pub.distinct_new)
 
 
+def publish_new(spark: SparkSession, stored: DataFrame, pubs: list[Publication], stage: str) -> None:
+    """Publish deltas whose destinations do not exist yet with a single Spark job.
+
+    Every destination's lines are written, partitioned by destination, into ``stage`` (a
+    folder of this run); adaptive execution rebalances the rows by destination, so large
+    deltas are split over several files and small ones packed into one. Each staged folder
+    is then renamed to its destination, followed by the header and the marker.
+    """
+    dests = [(pub, label, path) for pub in pubs for label, path in pub.destinations]
+    mapping = stored.sparkSession.createDataFrame(
+        [(pub.pair_id, i) for i, (pub, _, _) in enumerate(dests)], "pair_id bigint, dest_id bigint"
+    )
+    rows = text_lines(stored.join(mapping, "pair_id"), keep=("dest_id",))
+    (
+        rows.hint("rebalance", "dest_id")
+        .write.mode("errorifexists")
+        .option("compression", "gzip")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .partitionBy("dest_id")
+        .text(stage)
+    )
+    for i, (pub, _, path) in enumerate(dests):
+        staged = f"{stage}/dest_id={i}"
+        if hadoop.exists(spark, staged):
+            hadoop.move_into_place(spark, staged, path)
+        else:
+            hadoop.mkdirs(spark, path)  # an empty delta is still published
+    for pub, _, path in dests:
+        if pub.header is not None:
+            write_header(spark, path, pub.header)
+    for pub, _, path in dests:
+        write_marker(spark, path, pub.distinct_new)
+
+
 def publish_all(
     spark: SparkSession,
     stored: DataFrame,
     pubs: list[Publication],
     labels: dict[int, set[str]] | None = None,
+    stage: str | None = None,
 ) -> None:
     """Publish every delta (only the destinations in ``labels[pair_id]`` when given); a
     failure is recorded on its publication and stops no other.
 
-    Publications sharing a primary folder are written one after another in ``pair_id``
-    order (the last one wins, as it would in sequence); different folders in parallel.
+    With ``stage`` (a fresh folder of this run), deltas whose destinations are all new are
+    published together by :func:`publish_new`; if that job fails they fall back to the
+    one-by-one path below, which isolates the failing table. Existing destinations are
+    replaced one Spark write each: publications sharing a primary folder one after another
+    in ``pair_id`` order (the last one wins, as it would in sequence), different folders in
+    parallel.
     """
+    if stage is not None and labels is None:
+        fresh = [p for p in pubs if p.destinations and not any(hadoop.exists(spark, d) for _, d in p.destinations)]
+        primaries = [p.destinations[0][1] for p in fresh]
+        if fresh and len(set(primaries)) == len(primaries):
+            try:
+                publish_new(spark, stored, fresh, stage)
+                done = {p.pair_id for p in fresh}
+                pubs = [p for p in pubs if p.pair_id not in done]
+            except Exception:
+                # Fall back to one write per destination, which isolates the failing table.
+                pass
     groups: dict[str, list[Publication]] = {}
     for pub in sorted(pubs, key=lambda x: x.pair_id):
         groups.setdefault(pub.destinations[0][1] if pub.destinations else str(pub.pair_id), []).append(pub)

@@ -36,6 +36,17 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def move_into_place(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename folder ``src`` to ``dst``, which must not exist yet (its parent is created)."""
+    fs, s = _path(spark, src)
+    _, d = _path(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(f"{dst} already exists")
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create or replace a small file with ``data``."""
     fs, p = _path(spark, path)
