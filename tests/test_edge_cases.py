@@ -197,3 +197,27 @@ def test_packed_index_round_trip_through_text_files(spark, scratch_dir):
     assert {r.dump_dir for r in packed.collect()} == {"20240102H"}
     # The SHA-256 tail is not a 64-bit decimal, so the old reader would set every line aside.
     assert index_scan(packed).count() == 0 and index_quarantine(packed).count() == len(lines)
+
+
+def test_one_unpublishable_table_does_not_stop_the_batch(spark, scratch_dir):
+    rows, files = [], []
+    for table, curr in (("good", ["1|a", "2|b"]), ("bad", ["1|a", "2|x\ny"])):
+        for day, lines in ((D1, ["1|a"]), (D2, curr)):
+            rows += [(day, "s", table, "part-0", x) for x in lines] + [(day, "s", table, "_HEADER_000", "id|v")]
+            files += [(f"{day:%Y%m%d}/s/{table}/{f}", f"{day:%Y%m%d}", "s", table, f, 5, dt.datetime(2024, 1, 3))
+                      for f in ("part-0", "_HEADER_000")]
+    # Made up for the test: a record holding a line break, which text cannot carry.
+    src = BackupSource(
+        spark.createDataFrame(rows, "snapshot_date date, schema_name string, table_name string, file_name string, "
+                                    "line string"),
+        spark.createDataFrame(files, "file_path string, dump_dir string, schema_name string, table_name string, "
+                                     "file_name string, size_bytes bigint, modified_at timestamp_ntz"),
+    )
+    batch = spark.createDataFrame([(1, "s.good", True, None, D1), (2, "s.bad", True, None, D1)],
+                                  "entry_id bigint, table_ref string, enabled boolean, dup_root string, added_on date")
+    out = f"{scratch_dir}/out"
+    report = {r.table_name: r for r in jobs.multi_table_delta(spark, src, batch, D1, D2, out_root=out).collect()}
+    assert (report["good"].status, report["good"].rows_written) == ("ok", 1)
+    assert report["bad"].status == "failed" and "line break" in report["bad"].error
+    assert open(f"{out}/20240102T/s/good/_SUCCESS", "rb").read() == b"1\n"
+    assert not os.path.exists(f"{out}/20240102T/s/bad/_SUCCESS")
