@@ -6,7 +6,7 @@ from tests.conftest import sf_dir
 from tests.oracle import assert_matches_sql, bag, duck_rows
 from tidemark.operators import keyed
 from tidemark.plans import stored
-from tidemark.sources.tables import read_backup_tables
+from tidemark.sources.tables import BackupSource, read_backup_tables
 
 F, L = dt.date(2024, 5, 1), dt.date(2024, 5, 21)
 SPAN = {"first": "2024-05-01", "last": "2024-05-21"}
@@ -86,3 +86,19 @@ def test_current_state_rerun_of_a_day_changes_nothing(spark, scratch_dir):
     stored.load_state_day(spark, f"{root}/daily_deltas", dt.date(2024, 5, 9), root)
     days = [F + dt.timedelta(days=i) for i in range(1, 21)]
     assert bag(stored.read_current_state(spark, root, days).collect()) == first and first
+
+
+def test_changed_fields_with_a_repeated_header_name(spark):
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [(d1, "tenant_1", "t", "_HEADER_000", "id|v|v"), (d2, "tenant_1", "t", "_HEADER_000", "id|v|v"),
+            (d1, "tenant_1", "t", "p", "1|a|b"), (d2, "tenant_1", "t", "p", "1|c|b")]
+    files = [(f"{d:%Y%m%d}/tenant_1/t/{f}", f"{d:%Y%m%d}", "tenant_1", "t", f, 1, dt.datetime(2024, 1, 3))
+             for d in (d1, d2) for f in ("p", "_HEADER_000")]
+    src = BackupSource(
+        spark.createDataFrame(rows, "snapshot_date date, schema_name string, table_name string, file_name string, "
+                                    "line string"),
+        spark.createDataFrame(files, "file_path string, dump_dir string, schema_name string, table_name string, "
+                                     "file_name string, size_bytes bigint, modified_at timestamp_ntz"),
+    )
+    got = [(r.field, r.old_value, r.new_value) for r in keyed.changed_fields(src, d1, d2).collect()]
+    assert got == [("v", "a", "c")]

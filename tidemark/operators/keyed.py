@@ -73,9 +73,10 @@ def changed_fields(src: BackupSource, first, last) -> DataFrame:
         return df.join(h, [*TABLE, day_col]).withColumn(
             "_kv",
             F.map_from_entries(
+                # Positions past the header are dropped; a repeated field name keeps its first value.
                 F.filter(
                     F.arrays_zip(F.col("_names").alias("k"), F.split("line", r"\|", -1).alias("v")),
-                    lambda e: e["k"].isNotNull(),
+                    lambda e, i: e["k"].isNotNull() & (F.array_position(F.col("_names"), e["k"]) == i + 1),
                 )
             ),
         )
