@@ -102,3 +102,9 @@ def test_typed_diff_equals_model(spark, prev, curr):
     seen = {tuple(_canon(x) for x in v) for v in prev}
     want = Counter(k for k in (tuple(_canon(x) for x in v) for v in curr) if k not in seen)
     assert got == want
+
+
+def test_four_days_with_an_empty_backup(spark):
+    src = _src(spark, {DAYS[0]: {"t": ["a"]}, DAYS[1]: {"t": ["a", "b"]}, DAYS[2]: {"t": []}, DAYS[3]: {"t": ["a"]}})
+    got = sorted((r.snapshot_date, r.line) for r in history.daily_deltas(src, DAYS[0], DAYS[-1]).collect())
+    assert got == [(DAYS[1], "b"), (DAYS[3], "a")]
