@@ -34,7 +34,7 @@ def expand_copies(
     """One row per copy: each input row is repeated ``copies`` times and the column dropped.
 
     With ``spread`` the chunk rows are hash-partitioned on all their columns into the
-    session's shuffle parallelism before the expansion, so the copies of a hot line are
+    session's shuffle parallelism (at least the cluster's core count) before the expansion, so the copies of a hot line are
     produced by many tasks. The partition count is explicit because the chunk rows are
     tiny: adaptive coalescing, which sizes partitions by shuffled bytes, would otherwise
     pack them all into one task whatever the number of copies they stand for. An integer
@@ -52,8 +52,11 @@ def expand_copies(
         "_chunk",
     )
     if spread is True:
+        # At least one task per core of the cluster, so a large output is never funnelled
+        # into fewer tasks than the cluster can run at once.
+        cores = df.sparkSession.sparkContext.defaultParallelism
         setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        parts = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
+        parts = max(int(setting) if setting.isdigit() else 0, cores)
     else:
         parts = int(spread)
     if parts > 1:
