@@ -221,3 +221,17 @@ def test_one_unpublishable_table_does_not_stop_the_batch(spark, scratch_dir):
     assert report["bad"].status == "failed" and "line break" in report["bad"].error
     assert open(f"{out}/20240102T/s/good/_SUCCESS", "rb").read() == b"1\n"
     assert not os.path.exists(f"{out}/20240102T/s/bad/_SUCCESS")
+
+
+def test_read_back_from_folders_with_space_and_percent(spark, scratch_dir):
+    src = _source(spark, ["a"], ["a", "b", "b"])
+    # Made up for the test: one more file so the later backup has its header.
+    src = BackupSource(
+        src.lines.unionByName(spark.createDataFrame([(D2, "s", "t", "_HEADER_000", "h")], src.lines.schema)),
+        src.files.unionByName(spark.createDataFrame(
+            [("20240102/s/t/_HEADER_000", "20240102", "s", "t", "_HEADER_000", 2, dt.datetime(2024, 1, 3))],
+            src.files.schema)),
+    )
+    out = f"{scratch_dir}/out dir/100%"
+    got = jobs.table_delta(spark, src, "s.t", "20240101", "20240102", out_root=out, dup_root=f"{out}/dup")
+    assert sorted(r.line for r in got.collect()) == ["b", "b"]

@@ -249,8 +249,9 @@ def publish_all(
 def read_published(spark: SparkSession, pubs: list[Publication]) -> DataFrame:
     """Lines read back from every destination in one scan: ``destination, schema_name,
     table_name, snapshot_date, line``. Each file is mapped to its publication by folder."""
+    paths = [path for pub in pubs if not pub.error for _, path in pub.destinations]
     dirs = [
-        (hadoop.qualify(spark, path), label, pub.schema_name, pub.table_name, pub.curr_date)
+        (hadoop.file_uri(spark, path), label, pub.schema_name, pub.table_name, pub.curr_date)
         for pub in pubs
         if not pub.error
         for label, path in pub.destinations
@@ -260,7 +261,7 @@ def read_published(spark: SparkSession, pubs: list[Publication]) -> DataFrame:
         return spark.createDataFrame([], empty)
     where = spark.createDataFrame(dirs, "_dir string, destination string, schema_name string, table_name string, "
                                         "snapshot_date date")
-    lines = spark.read.text([d[0] for d in dirs]).select(
+    lines = spark.read.text(paths).select(
         F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_dir"), F.col("value").alias("line")
     )
     return lines.join(where, "_dir").select("destination", "schema_name", "table_name", "snapshot_date", "line")

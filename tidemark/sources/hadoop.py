@@ -78,6 +78,16 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` in the form Spark reports in ``_metadata.file_path``: scheme, authority
+    when there is one, and the percent-encoded path."""
+    fs, p = _path(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    authority = uri.getRawAuthority()
+    prefix = f"{uri.getScheme()}://{authority}" if authority else f"{uri.getScheme()}:"
+    return prefix + str(uri.getRawPath())
+
+
 @dataclass(frozen=True)
 class FileEntry:
     path: str
