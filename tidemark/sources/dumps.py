@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_label
 from tidemark.sources import hadoop
+from tidemark.sources.text import path_name
 
 
 def dump_dir(root: str, day: _dt.date, schema: str, table: str) -> str:
@@ -37,9 +38,9 @@ def read_hashed_dumps(
     parts = F.split(F.col("_metadata.file_path"), "/")
     n = F.size(parts)
     return spark.read.text(present).select(
-        F.element_at(parts, n - 3).alias("dump_dir"),
-        F.element_at(parts, n - 2).alias("schema_name"),
-        F.element_at(parts, n - 1).alias("table_name"),
-        F.element_at(parts, n).alias("file_name"),
+        path_name(F.element_at(parts, n - 3)).alias("dump_dir"),
+        path_name(F.element_at(parts, n - 2)).alias("schema_name"),
+        path_name(F.element_at(parts, n - 1)).alias("table_name"),
+        path_name(F.element_at(parts, n)).alias("file_name"),
         F.col("value").alias("packed"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,12 @@ FILES_SCHEMA = T.StructType(
 HEADER_FILE = "_HEADER_000"
 
 
+def path_name(encoded: Column) -> Column:
+    """A folder or file name from Spark's percent-encoded ``_metadata.file_path``, decoded
+    (a literal ``+`` stays a plus sign)."""
+    return F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def backup_dir(root: str, day: _dt.date, schema: str, table: str) -> str:
     return f"{root.rstrip('/')}/{day_label(day)}/{schema}/{table}"
 
@@ -86,10 +92,10 @@ def read_text_backups(
     parts = F.split(path, "/")
     n = F.size(parts)
     raw = spark.read.text(sorted(data_dirs)).select(
-        F.try_to_date(F.element_at(parts, n - 3), "yyyyMMdd").alias("snapshot_date"),
-        F.element_at(parts, n - 2).alias("schema_name"),
-        F.element_at(parts, n - 1).alias("table_name"),
-        F.element_at(parts, n).alias("file_name"),
+        F.try_to_date(path_name(F.element_at(parts, n - 3)), "yyyyMMdd").alias("snapshot_date"),
+        path_name(F.element_at(parts, n - 2)).alias("schema_name"),
+        path_name(F.element_at(parts, n - 1)).alias("table_name"),
+        path_name(F.element_at(parts, n)).alias("file_name"),
         F.col("value").alias("line"),
     )
     return BackupSource(lines=raw.unionByName(header_df), files=files)
