@@ -1,6 +1,8 @@
 import datetime as dt
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
@@ -13,8 +15,9 @@ P, C = dt.date(2024, 5, 14), dt.date(2024, 5, 15)
 PAIR = {"prev": P.isoformat(), "curr": C.isoformat()}
 
 
-def test_approx_delta_count_within_tolerance(spark):
-    d = sf_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_delta_count_within_tolerance(spark, sf):
+    d = sf_dir(sf)
     est = {(r.schema_name, r.table_name): r for r in reports.run_approx_delta_count(spark, d, P, C).collect()}
     exact = {(r.schema_name, r.table_name): r for r in deltas.run_delta_count(spark, d, P, C).collect()}
     assert est.keys() == exact.keys()
@@ -22,8 +25,9 @@ def test_approx_delta_count_within_tolerance(spark):
         assert abs(r.estimate - exact[k].distinct_new) <= 0.05 * r.exact_total + 2, (k, r, exact[k])
 
 
-def test_approx_snapshot_cardinality_within_tolerance(spark):
-    d = sf_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_snapshot_cardinality_within_tolerance(spark, sf):
+    d = sf_dir(sf)
     got = {(r.schema_name, r.table_name, r.snapshot_date): r.approx_distinct
            for r in reports.run_approx_snapshot_cardinality(spark, d).collect()}
     _, rows = duck_rows(d, reports.SNAPSHOT_PROFILE_SQL.format())
