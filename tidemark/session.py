@@ -23,6 +23,12 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set :data:`RECOMMENDED_CONF` on a running session (all are runtime SQL settings)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 class NoSharedFolderError(RuntimeError):
     pass
 
