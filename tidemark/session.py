@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings this library is tuned for: adaptive execution with skew splitting and partition
-#: coalescing, UTC session time zone, and no early empty ``_SUCCESS`` from Hadoop committers
-#: (this library writes its own completion marker after data and header).
+#: coalescing, and the UTC session time zone. (Writers switch off the Hadoop committer's
+#: empty ``_SUCCESS`` per write; the library writes its own marker after data and header.)
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
