@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Words, and pieces of words, remembered by each Python worker; when full, the memory starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 
 ENCODED = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType()),
@@ -115,15 +115,16 @@ class ForcedBoundaryEncoder:
         """Merge the pair of lowest rank, leftmost first, until none is left."""
         if len(symbols) > 100:
             return self.merge_long(symbols)
-        while len(symbols) > 1:
-            left, right = best = min(zip(symbols, symbols[1:]), key=self.ranks.__getitem__)
-            if best not in self.ranks:
-                break
-            i = symbols.index(left)
-            while i < len(symbols) - 1:
-                if symbols[i] == left and symbols[i + 1] == right:
-                    symbols[i : i + 2] = [left + right]
-                i += 1
+        rank = self.ranks.__getitem__
+        ranks = [rank(pair) for pair in zip(symbols, symbols[1:])]
+        while ranks and (lowest := min(ranks)) < math.inf:
+            i = ranks.index(lowest)
+            symbols[i] += symbols.pop(i + 1)
+            ranks.pop(i)
+            if i:
+                ranks[i - 1] = rank((symbols[i - 1], symbols[i]))
+            if i < len(ranks):
+                ranks[i] = rank((symbols[i], symbols[i + 1]))
         return symbols
 
     def merge_long(self, symbols: list[str]) -> list[str]:
