@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, packing, quality_rules, sharding, simhash, token_counts, url_filter
+from tidemark.llm import (
+    bpe, html_template, neighbours, packing, quality_rules, sharding, simhash, suffix_dedup, token_counts, url_filter,
+)
 from tidemark.llm.url_filter import UrlRule
 
 SEQUENCE_LENGTH = 1024
@@ -87,3 +89,20 @@ def run_quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
         (~quality_rules.passes(quality_rules.BASE)).alias("base_failed"),
         quality_rules.passes(quality_rules.STANDARD).alias("kept"), "failed",
     )
+
+
+def run_suffix_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    docs = suffix_dedup.remove_repeats(read(spark, source_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )
+
+
+def run_article_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    return html_template.extract_articles(read(spark, source_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def run_nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    vectors = read(spark, source_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors)
