@@ -15,27 +15,32 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import packing, quality_rules, simhash, suffix_dedup
 from tidemark.llm.queries import END_ID, SEQUENCE_LENGTH, read, tokenizer_file
-from tidemark.llm.shared import stored
+from tidemark.llm.shared import small_batches, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def columns_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    small_batches(spark)
+    return docs.select(COLUMNS)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.keep_good(docs.select(COLUMNS))
+    return quality_rules.keep_good(columns_of(spark, docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return simhash.keep_first(docs.select(COLUMNS))
+    return simhash.keep_first(columns_of(spark, docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole characters only; ``n_chars`` follows the text. A document made up of repeats stays with an empty text."""
-    cut = suffix_dedup.remove_repeats(docs.select(COLUMNS)).withColumn("text", suffix_dedup.readable(F.col("cut.kept")))
+    cut = suffix_dedup.remove_repeats(columns_of(spark, docs)).withColumn("text", suffix_dedup.readable(F.col("cut.kept")))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json").decode(), END_ID, SEQUENCE_LENGTH)
+    return packing.pack_documents(columns_of(spark, docs), tokenizer_file("byte_bpe_50k.json").decode(), END_ID, SEQUENCE_LENGTH)
 
 
 STAGES = [

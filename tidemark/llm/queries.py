@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe, html_template, neighbours, packing, quality_rules, sharding, simhash, suffix_dedup, token_counts, url_filter,
 )
+from tidemark.llm.shared import small_batches
 from tidemark.llm.url_filter import UrlRule
 
 SEQUENCE_LENGTH = 1024
@@ -29,6 +30,7 @@ URL_RULES = [
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
 
 
+#: Rows handed to Python at a time. Texts can be long, and Spark's default of 10,000 can fill a worker's memory.
+ROWS_PER_BATCH = "1000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Make this session hand rows to Python in batches that suit whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -34,7 +34,7 @@ SHIFT = np.array([
     for a in range(MODULUS)
 ])
 #: Bytes of text handled at a time.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 
 def _words(data: np.ndarray) -> np.ndarray:
