@@ -35,8 +35,9 @@ BOILERPLATE_WORDS = set(
     "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe widget".split()
 )
 CONTAINERS = set("article main section div td body".split())
-#: Elements that end an open one of their own kind.
-SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that end an open one of their own kind, unless one of BORDERS lies between.
+BORDERS = set("article aside body dl footer form header main nav ol section select table ul".split())
+SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[a-zA-Z/!?][^>]*\Z""", re.S)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -60,9 +61,9 @@ def parse(page: str | None) -> tuple[list[Block], Counter[str]]:
             blocks.append(Block(line, tuple(accumulate((label for _, label, _ in open_), "{}/{}".format))))
         text.clear()
 
-    def close(names: set[str]) -> None:
-        at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] in names), None)
-        if at is not None:
+    def close(names: set[str], borders: set[str] = frozenset()) -> None:
+        at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] in names | borders), None)
+        if at is not None and open_[at][0] in names:
             end_block()
             del open_[at:]
 
@@ -78,9 +79,9 @@ def parse(page: str | None) -> tuple[list[Block], Counter[str]]:
         elif match[1]:
             close({name})
         else:
-            if name in SELF_CLOSING:
-                close(SELF_CLOSING[name])
             end_block()
+            close({"p"}, BORDERS)  # a paragraph holds no other block
+            close(SELF_CLOSING.get(name, set()), BORDERS)
             words = [w for found in NAMED.findall(match[3]) for w in re.findall(r"[a-z]+", "".join(found).lower())]
             label = ".".join([name, *words])
             hidden = name in BOILERPLATE or not BOILERPLATE_WORDS.isdisjoint(words) or bool(open_ and open_[-1][2])

@@ -10,18 +10,21 @@ joins with the pieces.
 
 from __future__ import annotations
 
-import os
+import json
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.bpe import byte_alphabet
 from tidemark.llm.shared import stored, with_group_index
 
 #: Groups of equally many pieces among the longer ones.
@@ -154,26 +157,32 @@ class ChunkEncoder:
     """Encodes texts chunk by chunk: a byte-level splitter never joins what a single space parts."""
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        spec = json.loads(tokenizer_json)
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
+        # In this kind of vocabulary a token's id is its rank, which is all that the faster encoder needs.
+        shown = {c: b for b, c in enumerate(byte_alphabet())}
+        ranks = {bytes(map(shown.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()}
+        self.fast = tiktoken.Encoding("chunks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.known: dict[str, bytes] = {}
 
-    def texts(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [self.chunks(t or "") for t in texts]
-        new = list({c for chunks in split for c in chunks if c not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
+    def text(self, text: str | None) -> bytes:
+        return b"".join([self.known.get(c) or self.chunk(c) for c in self.chunks(text or "")])
+
+    def chunk(self, chunk: str) -> bytes:
+        if self.special.search(chunk):
+            ids = self.library.encode(chunk, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(chunk)
+        if len(self.known) >= REMEMBERED:
             self.known.clear()
-            new = list({c for chunks in split for c in chunks})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            found = self.library.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(some, found))
-        for chunks in split:
-            yield b"".join(map(self.known.__getitem__, chunks))
+        got = self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        return got
 
     def chunks(self, text: str) -> list[str]:
         first, *rest = self.CUT.split(text)
@@ -196,14 +205,14 @@ def tokenized_pieces(
     ids = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, end = encoder(tokenizer_json).texts, np.uint32(end_id).tobytes()
+        run, end = encoder(tokenizer_json).text, np.uint32(end_id).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 rows = [
                     (key, n, start // 4, data[start : start + 4 * capacity])
-                    for key, tokens in zip(part.column(0), run(part.column(1).to_pylist()))
-                    for data in [tokens + end]
+                    for key, text in zip(*part.columns)
+                    for data in [run(text.as_py()) + end]
                     for n, start in enumerate(range(0, len(data), 4 * capacity))
                 ]
                 keys, numbers, starts, cuts = zip(*rows)
