@@ -19,14 +19,14 @@ from tidemark.sources.backups import BACKUP, TABLE, data_lines, header_lines
 from tidemark.sources.tables import BackupSource
 
 ID = "id"
-TENANT_SCHEMAS = "tenant_%"
+TENANT_PREFIX = "tenant_"
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Data lines of tenant schemas that have an id: adds ``id`` (text before the first ``|``)."""
     return (
         data_lines(lines)
-        .filter(F.col("schema_name").like(TENANT_SCHEMAS) & (F.instr("line", "|") > 0))
+        .filter(F.col("schema_name").startswith(TENANT_PREFIX) & (F.instr("line", "|") > 0))
         .withColumn(ID, F.substring_index("line", "|", 1))
     )
 

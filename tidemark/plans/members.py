@@ -51,20 +51,26 @@ class AmbiguousDayError(ValueError):
     """A member has two different rows on one day, so no single version can be chosen."""
 
 
-def check_one_version_per_day(rows: DataFrame, key: str = KEY, sample: int = 5) -> None:
-    """Raise :class:`AmbiguousDayError` naming (up to ``sample``) members with two distinct
-    rows on one day. One grouped pass; only the offending examples reach the driver."""
+def check_one_version_per_day(rows: DataFrame, key: str = KEY, listed: int = 1000) -> None:
+    """Raise :class:`AmbiguousDayError` naming every member with two distinct rows on one day.
+
+    More than ``listed`` of them are named in a table, whose folder the error gives.
+    """
+    spark = rows.sparkSession
     bad = (
         typed.with_fingerprint(rows)
         .groupBy(typed.DATE, key)
-        .agg(F.count_distinct("fingerprint").alias("_n"))
-        .filter(F.col("_n") > 1)
-        .orderBy(typed.DATE, key)
-        .limit(sample)
-        .collect()
+        .agg(F.count_distinct("fingerprint").alias("versions"))
+        .filter(F.col("versions") > 1)
     )
-    if bad:
-        named = ", ".join(f"{key} {r[key]} on {r[typed.DATE]}" for r in bad)
+    folder = run_folder(spark, "ambiguous-members")
+    bad.write.parquet(folder)
+    found = spark.read.schema(bad.schema).parquet(folder)
+    n = found.count()
+    if n > listed:
+        raise AmbiguousDayError(f"several distinct rows for one member on one day: {n} cases, listed in {folder}")
+    if n:
+        named = ", ".join(f"{key} {r[key]} on {r[typed.DATE]}" for r in found.orderBy(typed.DATE, key).collect())
         raise AmbiguousDayError(f"several distinct rows for one member on one day: {named}")
 
 

@@ -122,7 +122,7 @@ def current_state_merge(
     start = keyed.keyed_lines(src.lines).filter(F.col("snapshot_date") == F.lit(days[0]))
     keyed.latest_per_id(start, days[0]).write.mode("overwrite").parquet(f"{state_root}/base")
     deltas_path = f"{state_root}/daily_deltas"
-    counts = daily_new_counts(src, days[0], days[-1]).filter(F.col("schema_name").like(keyed.TENANT_SCHEMAS))
+    counts = daily_new_counts(src, days[0], days[-1]).filter(F.col("schema_name").startswith(keyed.TENANT_PREFIX))
     counts.write.mode("overwrite").partitionBy("snapshot_date").parquet(deltas_path)
     for day in days[1:]:
         load_state_day(spark, deltas_path, day, state_root)
