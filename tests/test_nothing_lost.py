@@ -93,3 +93,28 @@ def test_every_ambiguous_member_is_named(spark, listed):
         assert spark.read.parquet(text.rpartition(" in ")[2]).count() == 8
     else:
         assert all(f"member_id {i} on" in text for i in range(8))
+
+
+def test_no_marker_unless_every_destination_is_complete(spark, scratch_dir):
+    """The second destination lies under a plain file, so nothing can be written there."""
+    src = backups(spark, [(D[0], "t", "1|a"), (D[1], "t", "2|b")])
+    with open(f"{scratch_dir}/file", "w") as f:
+        f.write("x")
+    table = spark.createDataFrame(
+        [(1, "core.t", True, f"{scratch_dir}/file", D[0])],
+        "entry_id bigint, table_ref string, enabled boolean, dup_root string, added_on date",
+    )
+    report = jobs.multi_table_delta(spark, src, table, D[0], D[1], out_root=f"{scratch_dir}/out").collect()
+    assert [r.status for r in report] == ["failed"]
+    assert not glob.glob(f"{scratch_dir}/out/**/_SUCCESS", recursive=True)
+
+
+def test_a_refused_rerun_leaves_the_earlier_publication(spark, scratch_dir):
+    good = backups(spark, [(D[0], "t", "1|a"), (D[1], "t", "2|b")])
+    broken = backups(spark, [(D[0], "t", "1|a"), (D[1], "t", "2|b\nc")])
+    out = f"{scratch_dir}/out"
+    jobs.table_delta(spark, good, "core.t", D[0], D[1], out_root=out, index_root=f"{scratch_dir}/i1").collect()
+    with pytest.raises(Exception, match="line break"):
+        jobs.table_delta(spark, broken, "core.t", D[0], D[1], out_root=out, index_root=f"{scratch_dir}/i2").collect()
+    lines = [x for p in glob.glob(f"{out}/20240102T/core/t/part-*.gz") for x in gzip.open(p, "rt").read().splitlines()]
+    assert lines == ["2|b"]

@@ -97,7 +97,3 @@ def typed_fingerprint(df: DataFrame, columns: list[str] | None = None) -> Column
     """SHA-256 hex of the canonical text: equal exactly when the rows are equal null-safely."""
     return F.sha2(canonical_row(df, columns, normalize=True), 256)
 
-
-def stored_fingerprint(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """Like ``typed_fingerprint`` but keeps stored spellings (``-0.0`` vs ``0.0``) apart."""
-    return F.sha2(canonical_row(df, columns, normalize=False), 256)

@@ -101,10 +101,6 @@ class IndexStore:
         w = Window.partitionBy(*BACKUP).orderBy(F.col("built_at").desc(), F.col("run_id").desc())
         return m.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
-    def valid_entries(self, files: DataFrame) -> DataFrame:
-        """Manifest rows still valid for the current listing of their backup."""
-        return self._valid(listing_digests(files))
-
     def _valid(self, current: DataFrame) -> DataFrame:
         m = self.manifest()
         return m.join(

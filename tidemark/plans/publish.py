@@ -19,6 +19,7 @@ concurrently from a small thread pool, so many small tables do not queue behind
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -37,6 +38,8 @@ PUBLISH_THREADS = 8
 #: Schema of the stored counted deltas (``pair_id`` is the partition folder).
 STORED_COUNTS_SCHEMA = "line string, copies bigint, pair_id bigint"
 
+LOG = logging.getLogger(__name__)
+
 #: Uncompressed text bytes aimed at per output file; a delta smaller than this is one file.
 TARGET_FILE_BYTES = 128 << 20
 
@@ -45,6 +48,17 @@ class MissingHeaderError(RuntimeError):
     """The later backup has no ``_HEADER_000``; nothing is written."""
 
 
+class UnwritableLineError(ValueError):
+    """A delta line cannot be written as one line of text."""
+
+
+UNWRITABLE = "delta line holds a null or a line break; publish it as Parquet"
+
+
+def unwritable() -> F.Column:
+    return F.col("line").isNull() | F.col("line").contains("\n") | F.col("line").contains("\r")
+
+
 def primary_location(out_root: str, schema: str, table: str, curr: _dt.date) -> str:
     return f"{out_root.rstrip('/')}/{day_label(curr)}T/{schema}/{table}"
 
@@ -66,8 +80,7 @@ def text_lines(counts: DataFrame, files: int | None = None, keep: tuple[str, ...
     many tasks (and so files) produce the copies; by default the session's parallelism.
     ``keep`` names extra columns carried along (for a partitioned write).
     """
-    bad = F.col("line").isNull() | F.col("line").contains("\n") | F.col("line").contains("\r")
-    checked = F.when(bad, F.raise_error(F.lit("delta line holds a null or a line break; publish it as Parquet")))
+    checked = F.when(unwritable(), F.raise_error(F.lit(UNWRITABLE)))
     return expand_copies(counts.select("line", "copies", *keep), spread=True if files is None else files).select(
         F.coalesce(checked.cast("string"), F.col("line")).alias("value"), *keep
     )
@@ -141,11 +154,6 @@ def store_counts(pair_counts: DataFrame, path: str) -> DataFrame:
     return pair_counts.sparkSession.read.schema(STORED_COUNTS_SCHEMA).parquet(path)
 
 
-def count_stats(stored: DataFrame) -> dict[int, tuple[int, int]]:
-    """``pair_id -> (rows_written, distinct_new)``: one small row per published delta."""
-    return {k: (n, d) for k, (n, d, _) in size_stats(stored).items()}
-
-
 def size_stats(stored: DataFrame) -> dict[int, tuple[int, int, int]]:
     """``pair_id -> (rows_written, distinct_new, text_bytes)``, one small row per delta."""
     rows = stored.groupBy("pair_id").agg(
@@ -157,14 +165,21 @@ def size_stats(stored: DataFrame) -> dict[int, tuple[int, int, int]]:
 
 
 def publish_one(spark: SparkSession, stored: DataFrame, pub: Publication, labels: set[str] | None = None) -> None:
-    """Write data, header and marker of one delta to its destinations (all, or ``labels``)."""
+    """Write one delta to its destinations (all, or ``labels``): all data, then headers, then markers.
+
+    Lines that text cannot carry are refused before anything is overwritten, and no
+    destination gets a marker unless every one of them is complete.
+    """
     part = stored.filter(F.col("pair_id") == pub.pair_id)
-    for label, path in pub.destinations:
-        if labels is not None and label not in labels:
-            continue
+    if not part.filter(unwritable()).isEmpty():
+        raise UnwritableLineError(UNWRITABLE)
+    paths = [path for label, path in pub.destinations if labels is None or label in labels]
+    for path in paths:
         write_text(text_lines(part, output_files(pub.text_bytes)), path)
-        if pub.header is not None:
+    if pub.header is not None:
+        for path in paths:
             write_header(spark, path, pub.header)
+    for path in paths:
         write_marker(spark, path, pub.distinct_new)
 
 
@@ -227,9 +242,9 @@ def publish_all(
                 publish_new(spark, stored, fresh, stage)
                 done = {p.pair_id for p in fresh}
                 pubs = [p for p in pubs if p.pair_id not in done]
-            except Exception:
-                # Fall back to one write per destination, which isolates the failing table.
-                pass
+            except Exception as exc:
+                # One write per destination isolates the failing table, whose own error is then reported.
+                LOG.warning("publishing together failed, going on one by one: %s", exc)
     groups: dict[str, list[Publication]] = {}
     for pub in sorted(pubs, key=lambda x: x.pair_id):
         groups.setdefault(pub.destinations[0][1] if pub.destinations else str(pub.pair_id), []).append(pub)

@@ -72,12 +72,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     return bytes(data)
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of ``path`` (adds the default filesystem's scheme)."""
-    fs, p = _path(spark, path)
-    return str(fs.makeQualified(p).toString())
-
-
 def file_uri(spark: SparkSession, path: str) -> str:
     """``path`` in the form Spark reports in ``_metadata.file_path``: scheme, authority
     when there is one, and the percent-encoded path."""
@@ -96,35 +90,6 @@ class FileEntry:
     modified_at: _dt.datetime
 
 
-def list_files(spark: SparkSession, directory: str) -> list[FileEntry]:
-    """Files directly inside ``directory`` (names starting with ``_`` or ``.`` included)."""
-    fs, p = _path(spark, directory)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        if st.isFile():
-            out.append(
-                FileEntry(
-                    path=str(st.getPath().toString()),
-                    name=str(st.getPath().getName()),
-                    size=int(st.getLen()),
-                    modified_at=_dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, _dt.timezone.utc)
-                    .replace(tzinfo=None),
-                )
-            )
-    return out
-
-
-def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
-    """Directories matching a Hadoop glob pattern."""
-    fs, p = _path(spark, pattern)
-    found = fs.globStatus(p)
-    if found is None:
-        return []
-    return [str(st.getPath().toString()) for st in found if st.isDirectory()]
-
-
 def glob_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
     """Files matching a Hadoop glob pattern (one listing call per path level, hidden and
     underscore names included)."""
