@@ -7,8 +7,8 @@ import glob
 import pytest
 
 from tests.oracle import bag
-from tidemark.operators import keyed, listing
-from tidemark.plans import jobs, members
+from tidemark.operators import keyed, listing, sketches
+from tidemark.plans import jobs, members, publish
 from tidemark.sources.tables import BackupSource
 from tidemark.streaming import jobs as streaming
 
@@ -118,3 +118,54 @@ def test_a_refused_rerun_leaves_the_earlier_publication(spark, scratch_dir):
         jobs.table_delta(spark, broken, "core.t", D[0], D[1], out_root=out, index_root=f"{scratch_dir}/i2").collect()
     lines = [x for p in glob.glob(f"{out}/20240102T/core/t/part-*.gz") for x in gzip.open(p, "rt").read().splitlines()]
     assert lines == ["2|b"]
+
+
+def tenant_backups(spark, rows):
+    """``rows``: (day, file, line) of one tenant table."""
+    lines = [(d, "tenant_1", "t", f, line) for d, f, line in rows]
+    files = [
+        (f"{d:%Y%m%d}/tenant_1/t/{f}", f"{d:%Y%m%d}", "tenant_1", "t", f, 1, dt.datetime(2024, 1, 3))
+        for d, f in {(d, f) for d, f, _ in rows}
+    ]
+    return BackupSource(spark.createDataFrame(lines, LINES), spark.createDataFrame(files, FILES))
+
+
+@pytest.mark.parametrize("headers", [(), (0,), (0, 1)], ids=["no header", "header on the first day only", "both headers"])
+def test_every_updated_id_names_its_fields(spark, headers):
+    """Id 1 gains a line, 2 has a value past the header, 3 only swaps values between its two lines, 4 stays."""
+    before = ["1|a|b", "2|a|b|c", "3|a|b", "3|c|d", "4|a|b"]
+    after = ["1|a|b", "1|a|x", "2|a|b|z", "3|a|d", "3|c|b", "4|a|b"]
+    rows = [(D[i], "p", line) for i, lines in enumerate((before, after)) for line in lines]
+    rows += [(D[i], "_HEADER_000", "id|v|v") for i in headers]
+    got = keyed.changed_fields(tenant_backups(spark, rows), D[0], D[1]).collect()
+    second = "v#2" if headers else "#3"
+    assert {(r.id, r.field, r.old_value, r.new_value) for r in got if r.field} == {("1", second, None, "x"), ("2", "#4", "c", "z")}
+    assert [r.id for r in got if r.field is None] == ["3"] and len(got) == 3
+
+
+def test_delta_estimate_holds_against_a_far_larger_earlier_backup(spark):
+    """The earlier backup has 50 times the lines; a quarter of the later one's lines are new."""
+    lines = spark.range(500_000).selectExpr("date'2024-01-01' d", "'line ' || id line").union(
+        spark.range(10_000).selectExpr("date'2024-01-02' d", "'line ' || (492500 + id) line")
+    ).selectExpr("d snapshot_date", "'core' schema_name", "'t' table_name", "'p' file_name", "line")
+    listing_rows = backups(spark, [(D[0], "t", "x"), (D[1], "t", "x")]).files
+    (row,) = sketches.approx_delta_count(BackupSource(lines, listing_rows), D[0], D[1]).collect()
+    assert row.exact_total == 10_000 and abs(row.estimate - 2_500) <= 502
+
+
+def test_resume_and_audit_notice_lost_data(spark, scratch_dir):
+    """A published table keeps its header and marker but loses its data; then its whole folder is missing elsewhere."""
+    src = backups(spark, [(D[0], "t", "1|a"), (D[1], "t", "2|b"), (D[1], "t", "3|c")])
+    table = spark.createDataFrame(
+        [(1, "core.t", True, None, D[0])], "entry_id bigint, table_ref string, enabled boolean, dup_root string, added_on date"
+    )
+    out, folder = f"{scratch_dir}/out", f"{scratch_dir}/out/20240102T/core/t"
+    jobs.multi_table_delta(spark, src, table, D[0], D[1], out_root=out).collect()
+    assert [r.action for r in jobs.resume_batch(spark, src, table, D[0], D[1], out).collect()] == ["kept"]
+    spark.createDataFrame([("2|b",)], "value string").write.mode("overwrite").text(folder)
+    publish.write_header(spark, folder, "id|v")
+    publish.write_marker(spark, folder, 2)
+    assert [r.missing_lines for r in jobs.audit_publications(spark, src, table, D[0], D[1], out).collect()] == [1]
+    assert [r.action for r in jobs.resume_batch(spark, src, table, D[0], D[1], out).collect()] == ["published"]
+    (absent,) = jobs.audit_publications(spark, src, table, D[0], D[1], f"{scratch_dir}/elsewhere").collect()
+    assert (absent.expected_rows, absent.missing_lines, absent.data_ok) == (2, 2, False)

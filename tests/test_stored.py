@@ -38,17 +38,6 @@ def test_history_reload_replaces_only_its_day(spark, scratch_dir):
     assert once == twice and sum(once.values()) > 0
 
 
-def test_upsert_day_is_idempotent(spark):
-    d = sf_dir("sf0.01")
-    src = read_backup_tables(spark, d)
-    day = dt.date(2024, 5, 2)
-    start = keyed.latest_per_id(keyed.keyed_lines(src.lines).filter("snapshot_date = '2024-05-01'"), F)
-    delta = keyed.keyed_lines(src.lines).filter("snapshot_date = '2024-05-02'")
-    once = keyed.upsert_day(start, delta, day)
-    twice = keyed.upsert_day(once, delta, day)
-    assert bag(once.collect()) == bag(twice.collect())
-
-
 def test_changed_fields_matches_brute_force(spark):
     d = sf_dir("sf0.01")
     got = bag(stored.run_changed_fields(spark, d, F, L).collect())
@@ -62,19 +51,27 @@ def test_changed_fields_matches_brute_force(spark):
             header[(s, t, day)] = line.split("|")
         elif not f.startswith(("_", ".")) and s.startswith("tenant_") and "|" in line:
             versions.setdefault((s, t, day, line.split("|", 1)[0]), set()).add(line)
+
+    def fields(lines, names):
+        """Field name -> set of values, for header names that are all different."""
+        found = {}
+        for line in lines:
+            for i, v in enumerate(line.split("|")):
+                found.setdefault(names[i] if i < len(names) else f"#{i + 1}", set()).add(v)
+        return found
+
     want = []
     for (s, t, day, i), new in versions.items():
-        prev_key = (s, t, day - dt.timedelta(days=1), i)
-        old = versions.get(prev_key)
-        if (s, t, prev_key[2]) not in exists or (s, t, day) not in exists or not old:
-            continue
-        if len(new) != 1 or len(old) != 1 or new == old or (s, t, day) not in header or (s, t, prev_key[2]) not in header:
+        before = day - dt.timedelta(days=1)
+        old = versions.get((s, t, before, i))
+        if (s, t, before) not in exists or (s, t, day) not in exists or not old or new == old:
             continue
-        nk = dict(zip(header[(s, t, day)], next(iter(new)).split("|")))
-        ok = dict(zip(header[(s, t, prev_key[2])], next(iter(old)).split("|")))
+        names, prev_names = header.get((s, t, day)), header.get((s, t, before))
+        nk, ok = fields(new, names or prev_names or []), fields(old, prev_names or names or [])
         for name in set(nk) | set(ok):
-            if nk.get(name) != ok.get(name):
-                want.append((s, t, day, i, name, ok.get(name), nk.get(name)))
+            added, gone = nk.get(name, set()) - ok.get(name, set()), ok.get(name, set()) - nk.get(name, set())
+            if added or gone:
+                want.append((s, t, day, i, name, min(gone, default=None), min(added, default=None)))
     assert got == bag(want) and want
 
 

@@ -2,7 +2,7 @@
 
 Lines without ``|`` carry no id and are left out. Only schemas named ``tenant_*`` hold
 keyed records. Change classes compare, per id, the sets of distinct lines on D and D-1;
-changed fields split both versions at ``|`` and name the header fields that differ; the
+changed fields split all versions at ``|`` and name the header fields that differ; the
 current state keeps each id's latest line, upserted day by day from the daily deltas.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_range
@@ -54,47 +54,62 @@ def keyed_change_classes(src: BackupSource, first, last) -> DataFrame:
     return per_id.select(*BACKUP, ID, change.alias("change")).filter(F.col("change").isNotNull())
 
 
+def field_names(src: BackupSource) -> DataFrame:
+    """``names`` and ``prev_names`` per table and day: the fields of the day's header and of the day before.
+
+    A day without a header takes the other day's. A name's second occurrence reads ``name#2``, and so on.
+    """
+    names = F.split("header", r"\|", -1)
+    nth = F.transform(names, lambda n, i: F.struct(n.alias("n"), F.size(F.filter(F.slice(names, 1, i + 1), lambda x: x == n)).alias("i")))
+    unique = F.transform(nth, lambda x: F.when(x["i"] == 1, x["n"]).otherwise(F.concat(x["n"], F.lit("#"), x["i"].cast("string"))))
+    headers = header_lines(src.lines).groupBy(*BACKUP).agg(F.min("header").alias("header")).select(*BACKUP, unique.alias("names"))
+    sides = headers.select(*BACKUP, "names", F.lit(None).cast("array<string>").alias("prev_names")).unionByName(
+        headers.select(*TABLE, F.date_add("snapshot_date", 1).alias("snapshot_date"), F.lit(None).cast("array<string>").alias("names"),
+                       F.col("names").alias("prev_names"))
+    )
+    both = sides.groupBy(*BACKUP).agg(F.max("names").alias("n"), F.max("prev_names").alias("p"))
+    return both.select(*BACKUP, F.coalesce("n", "p").alias("names"), F.coalesce("p", "n").alias("prev_names"))
+
+
 def changed_fields(src: BackupSource, first, last) -> DataFrame:
-    """For ids updated from D-1 to D with one version on each day: every header field whose
-    value differs, as ``schema_name, table_name, snapshot_date, id, field, old_value,
-    new_value``. Fields are matched by name using each day's own header, so a layout
-    change between the days compares like with like; a field present on one side only is
-    reported with a null on the other.
+    """For every id updated from D-1 to D, the fields whose values differ: ``schema_name, table_name, snapshot_date,
+    id, field, old_value, new_value``.
+
+    Fields are matched by name, using each day's own header, so a layout change compares like with like; a value
+    past the header is named by its place (``#7``). Where an id has several lines, a field's values are compared as
+    sets, and the smallest value that only one day has is shown for that day; null means there is none. If only the
+    combination of values changed between an id's lines, one row with a null ``field`` shows the records.
     """
     days = day_range(first, last)
-    k = keyed_lines(src.lines).filter(F.col("snapshot_date").between(days[0], days[-1]))
-    versions = k.groupBy(*BACKUP, ID).agg(
-        F.count_distinct("line").alias("_n"), F.min("line").alias("line")
-    ).filter(F.col("_n") == 1)
-    headers = header_lines(src.lines).dropDuplicates(BACKUP)
-
-    def fields(df: DataFrame, day_col: str) -> DataFrame:
-        h = headers.select(*TABLE, F.col("snapshot_date").alias(day_col), F.split("header", r"\|", -1).alias("_names"))
-        return df.join(h, [*TABLE, day_col]).withColumn(
-            "_kv",
-            F.map_from_entries(
-                # Positions past the header are dropped; a repeated field name keeps its first value.
-                F.filter(
-                    F.arrays_zip(F.col("_names").alias("k"), F.split("line", r"\|", -1).alias("v")),
-                    lambda e, i: e["k"].isNotNull() & (F.array_position(F.col("_names"), e["k"]) == i + 1),
-                )
-            ),
-        )
-
-    new = fields(versions, "snapshot_date").select(*BACKUP, ID, F.col("line").alias("_new"), F.col("_kv").alias("_nk"))
-    old = fields(versions.withColumnRenamed("snapshot_date", "_prev_day"), "_prev_day").select(
-        *TABLE, F.date_add("_prev_day", 1).alias("snapshot_date"), ID, F.col("line").alias("_old"),
-        F.col("_kv").alias("_ok"),
+    k = keyed_lines(src.lines).filter(F.col("snapshot_date").between(days[0], days[-1])).select(*BACKUP, ID, "line")
+    updated = keyed_change_classes(src, first, last).filter("change = 'update'").select(*BACKUP, ID)
+    versions = k.withColumn("today", F.lit(True)).unionByName(
+        k.withColumns({"snapshot_date": F.date_add("snapshot_date", 1), "today": F.lit(False)})
+    ).distinct()
+    names = F.when(F.col("today"), F.col("names")).otherwise(F.col("prev_names"))
+    named = F.transform(
+        F.split("line", r"\|", -1),
+        lambda v, i: F.struct(
+            F.coalesce(F.get(names, i), F.concat(F.lit("#"), (i + 1).cast("string"))).alias("field"), v.alias("value")
+        ),
+    )
+    record = F.array_join(F.transform(F.array_sort("named"), lambda x: F.concat(x["field"], F.lit("="), x["value"])), "|")
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("field"), record.alias("value")))
+    values = (
+        versions.join(updated, [*BACKUP, ID], "left_semi")
+        .join(field_names(src), BACKUP, "left")
+        .select(*BACKUP, ID, "today", named.alias("named"))
+        .select(*BACKUP, ID, "today", F.inline(F.concat("named", whole)))
+        .groupBy(*BACKUP, ID, "field", "value")
+        .agg(F.bool_or("today").alias("new"), F.bool_or(~F.col("today")).alias("old"))
     )
-    both = new.join(old, [*BACKUP, ID]).filter(F.col("_new") != F.col("_old")).join(
-        day_pairs(src, days[0], days[-1]), BACKUP, "left_semi"
+    differing = (
+        values.filter(F.col("new") != F.col("old"))
+        .groupBy(*BACKUP, ID, "field")
+        .agg(F.min(F.when(F.col("old"), F.col("value"))).alias("old_value"), F.min(F.when(F.col("new"), F.col("value"))).alias("new_value"))
     )
-    names = F.array_distinct(F.concat(F.map_keys("_nk"), F.map_keys("_ok")))
-    exploded = both.select(*BACKUP, ID, "_nk", "_ok", F.explode(names).alias("field"))
-    return exploded.select(
-        *BACKUP, ID, "field", F.col("_ok")[F.col("field")].alias("old_value"), F.col("_nk")[F.col("field")].alias(
-            "new_value")
-    ).filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    fields = F.count("field").over(Window.partitionBy(*BACKUP, ID))
+    return differing.withColumn("_fields", fields).filter("field is not null or _fields = 0").drop("_fields")
 
 
 # --- current state ------------------------------------------------------------------------
@@ -103,18 +118,3 @@ def changed_fields(src: BackupSource, first, last) -> DataFrame:
 def latest_per_id(lines: DataFrame, day: _dt.date) -> DataFrame:
     """One line per (table, id): the smallest by code points among ``lines``, dated ``day``."""
     return lines.groupBy(*TABLE, ID).agg(F.min("line").alias("line")).withColumn("updated_on", F.lit(day))
-
-
-def upsert_day(state: DataFrame, day_delta: DataFrame, day: _dt.date) -> DataFrame:
-    """Apply one day's delta lines to the current state (``schema_name, table_name, id,
-    line, updated_on``): each delta line replaces its id's line or adds the id; ids never
-    leave. Applying the same day twice gives the same state."""
-    upd = latest_per_id(day_delta, day).alias("u")
-    cur = state.alias("s")
-    j = cur.join(upd, [F.col(f"s.{c}") == F.col(f"u.{c}") for c in (*TABLE, ID)], "full_outer")
-    took = F.col("u.line").isNotNull()
-    return j.select(
-        *[F.coalesce(F.col(f"u.{c}"), F.col(f"s.{c}")).alias(c) for c in (*TABLE, ID)],
-        F.when(took, F.col("u.line")).otherwise(F.col("s.line")).alias("line"),
-        F.when(took, F.col("u.updated_on")).otherwise(F.col("s.updated_on")).alias("updated_on"),
-    )
