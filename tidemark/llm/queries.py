@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    bpe, html_template, neighbours, packing, quality_rules, sharding, simhash, suffix_dedup, token_counts, url_filter,
+    bpe, html_template, line_dedup, neighbours, packing, quality_rules, sharding, simhash, suffix_dedup, token_counts,
+    url_filter,
 )
 from tidemark.llm.shared import small_batches
 from tidemark.llm.url_filter import UrlRule
+from tidemark.session import run_folder
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
@@ -108,3 +110,12 @@ def run_article_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = read(spark, source_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
+def run_line_dedup(spark: SparkSession, source_dir: str, loads: int = 2) -> DataFrame:
+    """Feeds the documents to a new index in ``loads`` parts, as they would arrive over time, then cleans them all."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    index = line_dedup.LineIndex(spark, run_folder(spark, "line-index"))
+    for load in range(loads):
+        index.insert(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(loads)) == load))
+    return index.clean(docs).select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
