@@ -7,17 +7,45 @@ import numpy as np
 
 import corpus_pipeline
 from tests.conftest import sf_dir
+from pyspark.sql import functions as F
+
 from tidemark.llm import html_template, neighbours, sharding, url_filter
 from tidemark.llm.url_filter import UrlRule
 
 
-def test_curve_visits_neighbouring_cells():
-    for dimensions, bits in ((2, 3), (3, 2)):
-        points = sorted(product(range(1 << bits), repeat=dimensions), key=lambda p: sharding.hilbert_index(p, bits))
-        assert {sharding.hilbert_index(p, bits) for p in points} == set(range(len(points)))
+def test_curve_visits_neighbouring_cells(spark):
+    for dimensions, bits in ((2, 3), (3, 2), (1, 4), (2, 1), (5, 1)):
+        grid = [list(p) for p in product(range(1 << bits), repeat=dimensions)]
+        index = sharding.hilbert_index(F.col("p"), dimensions, bits)
+        rows = spark.createDataFrame([(p,) for p in grid], "p array<int>").select("p", index.alias("i")).orderBy("i").collect()
+        assert [r.i for r in rows] == list(range(len(grid)))
+        points = [r.p for r in rows]
         assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for p, q in zip(points, points[1:]))
 
 
+def test_places_of_very_large_tables(spark):
+    total = 400_000_000
+    shard, slot = sharding.shard_and_slot(total, 8)
+    places = spark.createDataFrame([(0,), (49_999_999,), (50_000_000,), (total - 1,)], "_place long")
+    assert [tuple(r) for r in places.select(shard, slot).collect()] == [(0, 0), (0, 49_999_999), (1, 0), (7, 49_999_999)]
+
+
+def test_long_common_starts_still_part_strings(spark):
+    rows = spark.range(2000).selectExpr("id", "concat('https://example.org/', lpad(id, 6, '0')) AS url")
+    placed = sharding.shard_rows(rows, "id", ["url"], 8).groupBy("shard").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    widths = [r.high - r.low for r in placed.collect()]  # in order of the URLs; an even share is 250
+    assert len(widths) == 8 and max(widths) < 400
+
+
+def test_written_shards_keep_all_rows_and_columns(spark, scratch_dir):
+    rows = [(i // 2, f"s{i % 3}", i, "mine") for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, shard string, slot long, lang string")
+    sharding.write_shards(df, "id", ["shard", "slot"], 4, f"{scratch_dir}/shards")
+    back = spark.read.parquet(f"{scratch_dir}/shards")
+    assert sorted(map(tuple, back.select(df.columns).collect())) == sorted(rows)
+    assert back.select("shard_").distinct().count() == 4 and "slot_" in back.columns
+
+
 def test_shards_are_even_and_narrow(spark):
     """A third of the rows share all metadata; some have none."""
     rows = [(i, f"s{i % 20:02}", i * 7 % 1000, "x") if i % 3 else (i, None if i % 2 else "s00", None if i % 2 else 5, "x") for i in range(1003)]
