@@ -82,7 +82,8 @@ def test_packing_places_every_token_once(docs, no_docs):
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(TEXTS):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        assert [(r.start, r.length) for r in pieces[i]] == [(s, min(capacity, len(ids) - s)) for s in range(0, len(ids), capacity)]
+        first = len(ids) % capacity or capacity
+        assert [(r.start, r.length) for r in pieces[i]] == [(0, first), *((s, capacity) for s in range(first, len(ids), capacity))]
         assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in pieces[i])
     for places in map(sorted, sequences.values()):
         assert [at for at, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]

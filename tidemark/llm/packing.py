@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -29,8 +28,6 @@ from tidemark.llm.shared import stored, with_group_index
 
 #: Groups of equally many pieces among the longer ones.
 GROUPS = 768
-#: Chunks of text remembered by each Python worker; when full, the memory starts anew.
-REMEMBERED = 400_000
 
 Run = tuple[int, int]  # length, index of the first piece of that length
 Block = tuple[int, tuple[Run, ...]]  # so many sequences, each with the next piece of every run
@@ -153,10 +150,9 @@ def pack(pieces: DataFrame, order: list[str], capacity: int) -> DataFrame:
     return joined.withColumn("sequence_id", F.col("_index") + F.col("_shift")).drop("_index", "_from", "_to", "_shift", "_length")
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk: a byte-level splitter never joins what a single space parts."""
+class TextEncoder:
+    """Encodes whole texts like the library does, and faster, by its merge ranks; only texts with special tokens need the library."""
 
-    CUT = re.compile(r"(?<=\S) (?=\S)")
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, tokenizer_json: str):
@@ -167,60 +163,44 @@ class ChunkEncoder:
         # In this kind of vocabulary a token's id is its rank, which is all that the faster encoder needs.
         shown = {c: b for b, c in enumerate(byte_alphabet())}
         ranks = {bytes(map(shown.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()}
-        self.fast = tiktoken.Encoding("chunks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("texts", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
-        self.known: dict[str, bytes] = {}
 
-    def text(self, text: str | None) -> bytes:
-        return b"".join([self.known.get(c) or self.chunk(c) for c in self.chunks(text or "")])
-
-    def chunk(self, chunk: str) -> bytes:
-        if self.special.search(chunk):
-            ids = self.library.encode(chunk, add_special_tokens=False).ids
-        else:
-            ids = self.fast.encode_ordinary(chunk)
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        got = self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        return got
-
-    def chunks(self, text: str) -> list[str]:
-        first, *rest = self.CUT.split(text)
-        return [first, *(" " + c for c in rest)]
+    def ids(self, text: str | None) -> np.ndarray:
+        if text and self.special.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text or "", disallowed_special=())
 
 
 @cache
-def encoder(tokenizer_json: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer_json)
+def encoder(tokenizer_json: str) -> TextEncoder:
+    return TextEncoder(tokenizer_json)
 
 
 def tokenized_pieces(
     docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Cut each text's tokens, closed by ``end_id``, into pieces of ``capacity`` tokens, the last one maybe shorter.
+    """Cut each text's tokens, closed by ``end_id``, into pieces of ``capacity`` tokens, of which the first may be shorter.
 
     Returns the id, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit integers).
     A null or empty text is one piece with the end token alone. ``tokenizer_json`` is the content of the file.
     """
     ids = docs.schema[id_col].dataType.simpleString()
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, end = encoder(tokenizer_json).text, np.uint32(end_id).tobytes()
+        encode, end = encoder(tokenizer_json).ids, np.array([end_id], np.uint32)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                rows = [
-                    (key, n, start // 4, data[start : start + 4 * capacity])
-                    for key, text in zip(*part.columns)
-                    for data in [run(text.as_py()) + end]
-                    for n, start in enumerate(range(0, len(data), 4 * capacity))
-                ]
-                keys, numbers, starts, cuts = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k.as_py() for k in keys], part.column(0).type), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array([len(c) // 4 for c in cuts], pa.int64()), pa.array(cuts, pa.binary())],
-                    [id_col, "piece", "start", "length", "ids"],
-                )
+                owners, rows = [], []
+                for i, text in enumerate(part.column(1)):
+                    tokens = np.append(encode(text.as_py()), end)
+                    borders = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
+                    owners += [i] * (len(borders) - 1)
+                    rows += [(n, a, b - a, tokens[a:b].tobytes()) for n, (a, b) in enumerate(zip(borders, borders[1:]))]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owners)), *columns], [id_col, "piece", "start", "length", "ids"])
 
     return docs.select(id_col, text_col).mapInArrow(cut, f"{id_col} {ids}, piece int, start long, length long, ids binary")
 
