@@ -57,7 +57,7 @@ def test_foreign_algorithm_and_interrupted_builds_are_not_trusted(spark, scratch
     torn = spark.createDataFrame([("x" * 64, "torn line", 1, "never-committed", *KEY)],
                                  "fingerprint string, line string, copies bigint, run_id string, "
                                  "schema_name string, table_name string, snapshot_date date")
-    torn.write.mode("append").partitionBy("schema_name", "table_name", "snapshot_date").parquet(store.data_path)
+    torn.write.mode("append").partitionBy("run_id", "schema_name", "table_name", "snapshot_date").parquet(store.data_path)
     lines = [r.line for r in store.read(spark.createDataFrame([KEY], "schema_name string, table_name string, "
                                                                      "snapshot_date date")).collect()]
     assert lines and "torn line" not in lines

@@ -163,7 +163,7 @@ def test_resume_and_audit_notice_lost_data(spark, scratch_dir):
     jobs.multi_table_delta(spark, src, table, D[0], D[1], out_root=out).collect()
     assert [r.action for r in jobs.resume_batch(spark, src, table, D[0], D[1], out).collect()] == ["kept"]
     spark.createDataFrame([("2|b",)], "value string").write.mode("overwrite").text(folder)
-    publish.write_header(spark, folder, "id|v")
+    publish.write_header(spark, folder, b"id|v\n")
     publish.write_marker(spark, folder, 2)
     assert [r.missing_lines for r in jobs.audit_publications(spark, src, table, D[0], D[1], out).collect()] == [1]
     assert [r.action for r in jobs.resume_batch(spark, src, table, D[0], D[1], out).collect()] == ["published"]

@@ -2,7 +2,7 @@
 
 Layout under the store root::
 
-    data/schema_name=S/table_name=T/snapshot_date=D/part-*.parquet
+    data/run_id=R/schema_name=S/table_name=T/snapshot_date=D/part-*.parquet
     manifest/part-*.parquet
 
 An index holds each **distinct** line of a backup once, with its SHA-256 ``fingerprint``
@@ -12,12 +12,13 @@ each key once, so a hot line cannot skew it.
 
 The manifest is the commit record: one row per build of a backup with the algorithm, a
 digest of the backup's file listing (name, size, modification time), the newest file
-time, the line counts and the ``run_id`` stamped on the data rows. An index is trusted
-only when its latest manifest row uses the current algorithm, matches the current listing
-and is newer than every file of the backup. Data rows are read only together with their
-manifest row's ``run_id``, so leftovers of an interrupted or superseded build are never
-read. The store is append-only: a rebuild adds a new build beside the old one and commits
-it in the manifest; no index file is ever overwritten or removed.
+time, the line counts and the ``run_id`` of the build. An index is trusted only when its
+latest manifest row uses the current algorithm, matches the current listing and is newer
+than every file of the backup. Run and backup name the folder with the data, so a reader
+opens just the folders that the manifest names, without a join, and a build opens just its
+own. Leftovers of an interrupted or superseded build are never read. The store is
+append-only: a rebuild adds a new build beside the old one and commits it in the manifest;
+no index file is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -53,8 +54,9 @@ MANIFEST_SCHEMA = T.StructType(
 
 KEY_DDL = "schema_name string, table_name string, snapshot_date date"
 INDEX_SCHEMA = f"{KEY_DDL}, fingerprint string, line string, copies bigint"
-#: Stored index rows; the backup key columns are the partition folders.
+#: Stored index rows; the run and the backup key columns are the partition folders.
 STORED_SCHEMA = f"fingerprint string, line string, copies bigint, run_id string, {KEY_DDL}"
+STORED_KEYS = ["run_id", *BACKUP]
 
 #: Characters Spark escapes as %XX in partition folder names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(32)}
@@ -93,53 +95,58 @@ class IndexStore:
 
     # -- reading --------------------------------------------------------------------------
 
-    def manifest(self) -> DataFrame:
-        """Latest manifest row per backup (empty when nothing was built yet)."""
+    def manifest(self, days: list[_dt.date] | None = None) -> DataFrame:
+        """Latest manifest row per backup, on ``days`` only when given (empty when nothing was built yet)."""
         if not hadoop.exists(self.spark, self.manifest_path):
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        if days is not None:
+            m = m.filter(F.col("snapshot_date").isin(sorted(set(days))))
         w = Window.partitionBy(*BACKUP).orderBy(F.col("built_at").desc(), F.col("run_id").desc())
         return m.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
-    def _valid(self, current: DataFrame) -> DataFrame:
-        m = self.manifest()
+    def _valid(self, current: DataFrame, days: list[_dt.date] | None) -> DataFrame:
+        m = self.manifest(days)
         return m.join(
             current.select(*BACKUP, F.col("listing_digest").alias("_d"), F.col("newest_file").alias("_n")), BACKUP
         ).filter(
             (F.col("algorithm") == LINE_ALGORITHM)
             & (F.col("listing_digest") == F.col("_d"))
             & (F.col("newest_file") == F.col("_n"))
-            & (F.col("built_at") >= F.col("_n"))
+            & (F.col("built_at") > F.col("_n"))
         ).drop("_d", "_n")
 
     def read(self, backups: DataFrame | None = None) -> DataFrame:
         """Index rows ``schema_name, table_name, snapshot_date, fingerprint, line, copies``
         of the latest build of each backup (only of ``backups`` when given).
 
-        With ``backups`` only their folders are listed and read: their manifest rows (one
-        small row per requested backup) name the folders, so the cost follows the job and
-        not the size of the store. Rows are kept only when their ``run_id`` is the one the
-        manifest committed.
+        The manifest names the folders to open: one for each requested backup, or a whole
+        run's where all of its backups are asked for and none has been built again since.
         """
-        entries = self.manifest()
-        if backups is None:
-            if not hadoop.exists(self.spark, self.data_path):
-                return self.spark.createDataFrame([], INDEX_SCHEMA)
-            data = self.spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
-            keep = entries.select(*BACKUP, "run_id")
-        else:
-            wanted = entries.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
-            rows = wanted.filter(F.col("distinct_lines") > 0).select(*BACKUP, "run_id").collect()
-            if not rows:
-                return self.spark.createDataFrame([], INDEX_SCHEMA)
-            folders = [self.backup_folder(r["schema_name"], r["table_name"], r["snapshot_date"]) for r in rows]
-            data = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.data_path).parquet(*folders)
-            keep = self.spark.createDataFrame([tuple(r) for r in rows], f"{KEY_DDL}, run_id string")
-        return data.join(keep, [*BACKUP, "run_id"], "left_semi").select(*BACKUP, "fingerprint", "line", "copies")
-
-    def backup_folder(self, schema: str, table: str, day: _dt.date) -> str:
+        entries = self.manifest().filter(F.col("distinct_lines") > 0)
+        if backups is not None:
+            entries = entries.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
+        folders = self._folders(entries)
+        if not folders:
+            return self.spark.createDataFrame([], INDEX_SCHEMA)
+        data = self.spark.read.schema(STORED_SCHEMA).option("basePath", self.data_path).parquet(*folders)
+        return data.select(*BACKUP, "fingerprint", "line", "copies")
+
+    def _folders(self, entries: DataFrame) -> list[str]:
+        """Data folders of these manifest rows, as few as possible."""
+        if not hadoop.exists(self.spark, self.manifest_path):
+            return []
+        stored = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).filter(F.col("distinct_lines") > 0)
+        runs = entries.groupBy("run_id").agg(F.count("*").alias("_wanted")).join(
+            stored.groupBy("run_id").agg(F.count("*").alias("_all")), "run_id"
+        )
+        whole = runs.filter("_wanted = _all").select("run_id")
+        parts = entries.join(whole, "run_id", "left_anti").select(*STORED_KEYS)
+        return [f"{self.data_path}/run_id={r['run_id']}" for r in whole.collect()] + [self.backup_folder(*r) for r in parts.collect()]
+
+    def backup_folder(self, run_id: str, schema: str, table: str, day: _dt.date) -> str:
         return (
-            f"{self.data_path}/schema_name={escape_partition_value(schema)}"
+            f"{self.data_path}/run_id={run_id}/schema_name={escape_partition_value(schema)}"
             f"/table_name={escape_partition_value(table)}/snapshot_date={day.isoformat()}"
         )
 
@@ -157,15 +164,11 @@ class IndexStore:
         an index are built by one Spark job.
         """
         if days is not None:
-            labels = sorted({d.strftime("%Y%m%d") for d in days})
-            src = BackupSource(
-                src.lines.filter(F.col("snapshot_date").isin(sorted(set(days)))),
-                src.files.filter(F.col("dump_dir").isin(labels)),
-            )
+            src = src.on_days(days)
         current = listing_digests(src.files)
         if backups is not None:
             current = current.join(backups.select(*BACKUP).distinct(), BACKUP, "left_semi")
-        valid = self._valid(current).join(current, BACKUP, "left_semi")
+        valid = self._valid(current, days).join(current, BACKUP, "left_semi")
         run_id = uuid.uuid4().hex
         # The backups to build are frozen in a small table of their own, so the listing they
         # were judged against is exactly the one recorded in the manifest.
@@ -181,28 +184,32 @@ class IndexStore:
         )
 
     def _build(self, src: BackupSource, need: DataFrame, run_id: str) -> DataFrame:
+        lines = data_lines(src.lines).join(need.select(*BACKUP), BACKUP, "left_semi")
+        index = count_copies(lines, [*BACKUP, "line"]).withColumn("fingerprint", line_fingerprint("line"))
+        return self.add(index, need, run_id)
+
+    def add(self, index: DataFrame, backups: DataFrame, run_id: str) -> DataFrame:
+        """Store index rows (:data:`INDEX_SCHEMA`) as one build of ``backups`` and return their manifest rows.
+
+        ``backups`` has one row per backup, empty ones too, with its ``listing_digest`` and ``newest_file``.
+        """
         spark = self.spark
         built_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
-        lines = data_lines(src.lines).join(need.select(*BACKUP), BACKUP, "left_semi")
-        index = count_copies(lines, [*BACKUP, "line"]).select(
-            *BACKUP, line_fingerprint("line").alias("fingerprint"), "line", "copies", F.lit(run_id).alias("run_id")
-        )
         # Rebalance by backup: adaptive execution splits a large backup over several tasks
         # and packs small ones together, so each index folder gets a few well-sized files.
         (
-            index.hint("rebalance", *BACKUP)
-            .write.mode("append")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            index.select(*BACKUP, "fingerprint", "line", "copies")
+            .hint("rebalance", *BACKUP)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .partitionBy(*BACKUP)
-            .parquet(self.data_path)
+            .parquet(f"{self.data_path}/run_id={run_id}")
         )
         written = (
-            spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
-            .filter(F.col("run_id") == run_id)
+            spark.read.schema(f"copies bigint, {KEY_DDL}").parquet(f"{self.data_path}/run_id={run_id}")
             .groupBy(*BACKUP)
             .agg(F.sum("copies").alias("line_count"), F.count(F.lit(1)).alias("distinct_lines"))
         )
-        entries = need.join(written, BACKUP, "left").select(
+        entries = backups.join(written, BACKUP, "left").select(
             *BACKUP,
             F.lit(LINE_ALGORITHM).alias("algorithm"),
             "listing_digest",

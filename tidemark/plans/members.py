@@ -136,7 +136,7 @@ def typed_text_export(spark: SparkSession, rows: DataFrame, first, last, out_roo
     counted = count_copies(lines, [typed.DATE, "line"]).withColumn("pair_id", F.unix_date(typed.DATE))
     stored = publish.store_counts(counted, f"{out_root}/_work/counts")
     stats = publish.size_stats(stored)
-    header = "|".join(sorted(typed.value_columns(rows)))
+    header = ("|".join(sorted(typed.value_columns(rows))) + "\n").encode()
     pubs = []
     for day in day_range(first, last)[1:]:
         pid = (day - _dt.date(1970, 1, 1)).days

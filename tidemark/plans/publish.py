@@ -103,8 +103,8 @@ def write_packed_index(index: DataFrame, path: str) -> None:
     write_text(text_lines(packed), path)
 
 
-def write_header(spark: SparkSession, path: str, header: str) -> None:
-    hadoop.write_bytes(spark, f"{path}/{HEADER_FILE}", (header + "\n").encode("utf-8"))
+def write_header(spark: SparkSession, path: str, header: bytes) -> None:
+    hadoop.write_bytes(spark, f"{path}/{HEADER_FILE}", header)
 
 
 def write_marker(spark: SparkSession, path: str, distinct_new: int) -> None:
@@ -116,12 +116,8 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return None if raw is None else raw.decode("ascii", errors="replace")
 
 
-def read_header(spark: SparkSession, path: str) -> str | None:
-    raw = hadoop.read_bytes(spark, f"{path}/{HEADER_FILE}")
-    if raw is None:
-        return None
-    text = raw.decode("utf-8")
-    return text[:-1] if text.endswith("\n") else text
+def read_header(spark: SparkSession, path: str) -> bytes | None:
+    return hadoop.read_bytes(spark, f"{path}/{HEADER_FILE}")
 
 
 @dataclass
@@ -133,7 +129,7 @@ class Publication:
     table_name: str
     prev_date: _dt.date
     curr_date: _dt.date
-    header: str | None
+    header: bytes | None
     destinations: list[tuple[str, str]] = field(default_factory=list)  # (label, path)
     rows_written: int = 0
     distinct_new: int = 0

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import strict_day
+from tidemark.sources.tables import BackupSource
 
 TABLE = ["schema_name", "table_name"]
 BACKUP = ["schema_name", "table_name", "snapshot_date"]
@@ -36,6 +37,13 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("file_name") == HEADER_FILE).select(*BACKUP, F.col("line").alias("header"))
 
 
+def header_files(src: BackupSource) -> DataFrame:
+    """One row per backup with a header file: ``schema_name, table_name, snapshot_date, content`` (all its bytes)."""
+    if src.headers is not None:
+        return src.headers.select(*BACKUP, "content")
+    return header_lines(src.lines).select(*BACKUP, F.encode(F.concat("header", F.lit("\n")), "UTF-8").alias("content"))
+
+
 def backup_files(files: DataFrame) -> DataFrame:
     """Listing rows of backup directories (eight-digit ``dump_dir``) with their date."""
     return files.filter(F.col("dump_dir").rlike("^[0-9]{8}$")).withColumn(

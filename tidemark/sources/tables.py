@@ -1,12 +1,15 @@
 """Backups as DataFrames.
 
-Every operator in this library works on a :class:`BackupSource`: two DataFrames that
+Every operator in this library works on a :class:`BackupSource`: DataFrames that
 describe an input root of daily table backups.
 
 ``lines``
     One row per line of a backup file: ``snapshot_date DATE, schema_name, table_name,
     file_name, line STRING``. Header (``_HEADER_000``) and hidden (``.*``) files may be
     present; operators filter them with :func:`tidemark.sources.backups.data_lines`.
+``headers``
+    The header files' whole content, ``snapshot_date, schema_name, table_name, content BINARY``, where
+    the source has it. Without it the header line and a line feed stand for the file.
 ``files``
     One row per file of the root: ``file_path, dump_dir, schema_name, table_name,
     file_name, size_bytes, modified_at``. ``dump_dir`` is ``YYYYMMDD`` for a backup and
@@ -19,15 +22,28 @@ describe an input root of daily table backups.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as _dt
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class BackupSource:
     lines: DataFrame
     files: DataFrame
+    headers: DataFrame | None = None
+
+    def on_days(self, days: Iterable[_dt.date]) -> BackupSource:
+        """The source limited to ``days`` by literal filters that reach the Parquet scans."""
+        wanted = sorted(set(days))
+        return replace(
+            self,
+            lines=self.lines.filter(F.col("snapshot_date").isin(wanted)),
+            files=self.files.filter(F.col("dump_dir").isin([d.strftime("%Y%m%d") for d in wanted])),
+        )
 
 
 def table_path(root: str, name: str) -> str:

@@ -10,6 +10,7 @@ and the one-line headers come from ``FileSystem`` metadata calls on the driver.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
@@ -20,6 +21,8 @@ from tidemark.functions.dates import day_label
 from tidemark.sources import hadoop
 from tidemark.sources.tables import BackupSource
 
+HEADERS_SCHEMA = "snapshot_date date, schema_name string, table_name string, content binary"
+
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_date", T.DateType()),
@@ -55,6 +58,11 @@ def backup_dir(root: str, day: _dt.date, schema: str, table: str) -> str:
     return f"{root.rstrip('/')}/{day_label(day)}/{schema}/{table}"
 
 
+def _literal(name: str) -> str:
+    """A name as part of a Hadoop glob pattern that matches nothing else."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
+
+
 def read_text_backups(
     spark: SparkSession,
     root: str,
@@ -64,30 +72,29 @@ def read_text_backups(
     """Backups under ``root`` on the given days, of the given ``(schema, table)`` pairs or of
     every table when ``tables`` is None.
 
-    Each day is listed with one glob over ``<root>/<YYYYMMDD>/*/*/*`` (the root itself is
-    never walked), so the listing cost follows the requested days; the data lines are then
-    read by Spark from the backup directories that hold data files.
+    Each day is listed with one glob: over the folders of the given tables, or over ``<root>/<YYYYMMDD>/*/*/*`` for
+    all. The listing cost follows the request, never the whole root; the data lines are then read by Spark from the
+    backup directories that hold data files. Header files keep every byte.
     """
-    wanted = None if tables is None else set(tables)
-    listing, headers, data_dirs = [], [], set()
-    for day in days:
+    wanted = None if tables is None else sorted(set(tables))
+    folders = "*/*" if wanted is None else "{" + ",".join(f"{_literal(s)}/{_literal(t)}" for s, t in wanted) + "}"
+    listing, lines, headers, data_dirs = [], [], [], set()
+    for day in days if wanted is None or wanted else []:
         label = day_label(day)
-        for e in hadoop.glob_files(spark, f"{root.rstrip('/')}/{label}/*/*/*"):
-            parts = e.path.rstrip("/").split("/")
-            schema, table = parts[-3], parts[-2]
-            if wanted is not None and (schema, table) not in wanted:
-                continue
+        for e in hadoop.glob_files(spark, f"{root.rstrip('/')}/{label}/{folders}/*"):
+            schema, table = e.path.rstrip("/").split("/")[-3:-1]
             listing.append((f"{label}/{schema}/{table}/{e.name}", label, schema, table, e.name, e.size, e.modified_at))
             if e.name == HEADER_FILE:
-                raw = hadoop.read_bytes(spark, e.path) or b""
-                text = raw.decode("utf-8").splitlines()
-                headers.append((day, schema, table, HEADER_FILE, text[0] if text else ""))
+                content = hadoop.read_bytes(spark, e.path) or b""
+                headers.append((day, schema, table, content))
+                lines.append((day, schema, table, HEADER_FILE, re.split("\r\n|\n|\r", content.decode("utf-8"))[0]))
             elif not e.name.startswith(("_", ".")):
                 data_dirs.add(backup_dir(root, day, schema, table))
     files = spark.createDataFrame(listing, FILES_SCHEMA)
-    header_df = spark.createDataFrame(headers, LINES_SCHEMA)
+    header_df = spark.createDataFrame(lines, LINES_SCHEMA)
+    contents = spark.createDataFrame(headers, HEADERS_SCHEMA)
     if not data_dirs:
-        return BackupSource(lines=header_df, files=files)
+        return BackupSource(header_df, files, contents)
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     n = F.size(parts)
@@ -98,4 +105,4 @@ def read_text_backups(
         path_name(F.element_at(parts, n)).alias("file_name"),
         F.col("value").alias("line"),
     )
-    return BackupSource(lines=raw.unionByName(header_df), files=files)
+    return BackupSource(raw.unionByName(header_df), files, contents)
