@@ -10,6 +10,7 @@ from tests.oracle import assert_matches_sql, duck_rows
 from tidemark.functions.dates import BadDateError
 from tidemark.operators.diff import MissingBackupError
 from tidemark.plans import jobs, publish, publishing
+from tidemark.session import run_folder
 from tidemark.sources.tables import read_backup_tables
 
 PAIR = {"prev": "2024-05-14", "curr": "2024-05-15"}
@@ -72,8 +73,10 @@ CASES = [
      publishing.MULTI_TABLE_DELTA_SQL, PAIR),
     ("request_intake", publishing.run_request_intake, publishing.REQUEST_INTAKE_SQL, {}),
     ("index_write", publishing.run_index_write, publishing.INDEX_WRITE_SQL, {}),
-    ("index_reuse", publishing.run_index_reuse, publishing.INDEX_REUSE_SQL, {}),
+    ("index_reuse", lambda s, d: publishing.run_index_reuse(s, d, run_folder(s, "reuse")), publishing.INDEX_REUSE_SQL, {}),
     ("index_migrate", publishing.run_index_migrate, publishing.INDEX_MIGRATE_SQL, {}),
+    ("nightly_catchup", lambda s, d: publishing.run_nightly_catchup(s, d, "20240502", "20240521"),
+     publishing.NIGHTLY_CATCHUP_SQL, {"first": "2024-05-02", "last": "2024-05-21"}),
     ("restated_deltas", lambda s, d: publishing.run_restated_deltas(s, d, dt.date(2024, 5, 1), dt.date(2024, 5, 21)),
      publishing.RESTATED_DELTAS_SQL, {"first": "2024-05-01", "last": "2024-05-21"}),
 ]
@@ -86,10 +89,9 @@ def test_matches_result_sql(spark, sf, name, run, sql, params):
     assert_matches_sql(run(spark, d), d, sql.format(**params))
 
 
-def test_index_reuse_second_run_reuses(spark, scratch_dir):
-    d = sf_dir("sf0.01")
-    root = f"{scratch_dir}/index"
-    first = {tuple(r[:5]): r.action for r in publishing.run_index_reuse(spark, d, root).collect()}
-    second = {tuple(r[:5]): r.action for r in publishing.run_index_reuse(spark, d, root).collect()}
+def test_index_reuse_second_run_reuses(spark):
+    d = sf_dir("sf0.001")
+    first = {tuple(r[:5]): r.action for r in publishing.run_index_reuse(spark, d).collect()}
+    second = {tuple(r[:5]): r.action for r in publishing.run_index_reuse(spark, d).collect()}
     assert set(first.values()) == {"built"}
     assert set(second.values()) == {"reused"} and first.keys() == second.keys()

@@ -200,17 +200,21 @@ def publish_new(spark: SparkSession, stored: DataFrame, pubs: list[Publication],
         .partitionBy("dest_id")
         .text(stage)
     )
-    for i, (pub, _, path) in enumerate(dests):
+
+    def place(i: int) -> None:
+        pub, _, path = dests[i]
         staged = f"{stage}/dest_id={i}"
         if hadoop.exists(spark, staged):
             hadoop.move_into_place(spark, staged, path)
         else:
             hadoop.mkdirs(spark, path)  # an empty delta is still published
-    for pub, _, path in dests:
         if pub.header is not None:
             write_header(spark, path, pub.header)
-    for pub, _, path in dests:
-        write_marker(spark, path, pub.distinct_new)
+
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        list(pool.map(place, range(len(dests))))
+        # Markers come last, when the data and headers of all are in place.
+        list(pool.map(lambda dest: write_marker(spark, dest[2], dest[0].distinct_new), dests))
 
 
 def publish_all(
@@ -257,6 +261,21 @@ def publish_all(
         list(pool.map(run, groups.values()))
 
 
+def published_items(spark: SparkSession, pubs: list[Publication]) -> DataFrame:
+    """All that the primary destinations hold: ``schema_name, table_name, item, value``, item being line, header or marker."""
+    pubs = [pub for pub in pubs if not pub.error]
+    sidecars = []
+    for pub in pubs:
+        path = pub.destinations[0][1]
+        header = read_header(spark, path)
+        found = {"header": None if header is None else header.decode("utf-8"), "marker": read_marker(spark, path)}
+        sidecars += [(pub.schema_name, pub.table_name, item, value) for item, value in found.items() if value is not None]
+    lines = read_published(spark, pubs).filter(F.col("destination") == "primary")
+    return lines.select("schema_name", "table_name", F.lit("line").alias("item"), F.col("line").alias("value")).unionByName(
+        spark.createDataFrame(sidecars, "schema_name string, table_name string, item string, value string")
+    )
+
+
 def read_published(spark: SparkSession, pubs: list[Publication]) -> DataFrame:
     """Lines read back from every destination in one scan: ``destination, schema_name,
     table_name, snapshot_date, line``. Each file is mapped to its publication by folder."""

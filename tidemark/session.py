@@ -8,6 +8,7 @@ shared storage. Each run gets its own fresh subfolder, so concurrent runs never
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(d).rstrip("/")
 
 
+def lasting_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder that every run of a job over ``source`` shares, under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/tidemark/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"

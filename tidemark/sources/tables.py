@@ -35,6 +35,8 @@ class BackupSource:
     lines: DataFrame
     files: DataFrame
     headers: DataFrame | None = None
+    #: Where the backups come from, so that later jobs find the indexes that earlier ones built of them.
+    root: str | None = None
 
     def on_days(self, days: Iterable[_dt.date]) -> BackupSource:
         """The source limited to ``days`` by literal filters that reach the Parquet scans."""
@@ -60,4 +62,5 @@ def read_backup_tables(spark: SparkSession, root: str) -> BackupSource:
     return BackupSource(
         lines=read_table(spark, root, "snapshot_lines"),
         files=read_table(spark, root, "snapshot_files"),
+        root=root,
     )

@@ -94,7 +94,7 @@ def read_text_backups(
     header_df = spark.createDataFrame(lines, LINES_SCHEMA)
     contents = spark.createDataFrame(headers, HEADERS_SCHEMA)
     if not data_dirs:
-        return BackupSource(header_df, files, contents)
+        return BackupSource(header_df, files, contents, root)
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     n = F.size(parts)
@@ -105,4 +105,4 @@ def read_text_backups(
         path_name(F.element_at(parts, n)).alias("file_name"),
         F.col("value").alias("line"),
     )
-    return BackupSource(raw.unionByName(header_df), files, contents)
+    return BackupSource(raw.unionByName(header_df), files, contents, root)
