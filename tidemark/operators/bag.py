@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.backups import BACKUP
+
 #: Copies produced by one expanded row; bounds per-row memory and task skew.
 CHUNK_ROWS = 1 << 16
 
@@ -25,6 +27,21 @@ def count_copies(df: DataFrame, keys: list[str], name: str = "copies") -> DataFr
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+#: Parts that the lines of one backup are dealt into when they meet a table of backups.
+PARTS = 16
+
+
+def join_by_backup(rows: DataFrame, backups: DataFrame, how: str = "inner", by: str = "line") -> DataFrame:
+    """Join ``rows`` of many backups with a small table about backups, on the backup's key.
+
+    Spark sends the small table to all tasks where it can. Where it can't, the rows are shuffled by key and a hash of
+    column ``by``, so that one large backup never ends up in one task.
+    """
+    parts = backups.withColumn("_part", F.explode(F.array(*map(F.lit, range(PARTS)))))
+    part = F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")
+    return rows.withColumn("_part", part).join(parts, [*BACKUP, "_part"], how).drop("_part")
+
+
 def expand_copies(
     df: DataFrame,
     copies: str = "copies",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import parse_day, resolve_pair
 from tidemark.functions.fingerprint import line_fingerprint
-from tidemark.operators.bag import count_copies, expand_copies
+from tidemark.operators.bag import count_copies, expand_copies, join_by_backup
 from tidemark.sources.backups import BACKUP, TABLE, catalog, data_lines, existing_backups
 from tidemark.sources.tables import BackupSource
 
@@ -136,17 +136,15 @@ def rows_for_fingerprints(src: BackupSource, curr, keys: DataFrame, spread: bool
 def snapshot_diff_hashed(src: BackupSource, prev, curr, spread: bool = True) -> DataFrame:
     """The delta found by fingerprint: ``curr``'s lines whose fingerprint no ``prev`` line has.
 
-    One grouped count keyed by ``(table, fingerprint, line)`` gives both dates' presence in a
-    single shuffle; the fingerprint comes with each result line.
+    The earlier side shuffles its distinct fingerprints only, never a line. The later side is
+    counted by fingerprint in the same shuffle that the comparison needs; the fingerprint
+    comes with each result line.
     """
     p, c = parse_day(prev, "prev date"), parse_day(curr, "curr date")
-    keyed = fingerprinted_lines(src, [p, c]).groupBy(*TABLE, "fingerprint", "line").agg(
-        F.count_if(F.col("snapshot_date") == F.lit(p)).alias("_prev"),
-        F.count_if(F.col("snapshot_date") == F.lit(c)).alias("copies"),
-    )
-    new = keyed.filter((F.col("copies") > 0) & (F.col("_prev") == 0)).join(
-        tables_with_backups(src, [p, c]), TABLE, "left_semi"
-    )
+    key = [*TABLE, "fingerprint"]
+    later = fingerprinted_lines(src, [c]).groupBy(key).agg(F.min("line").alias("line"), F.count(F.lit(1)).alias("copies"))
+    earlier = fingerprinted_lines(src, [p]).select(key).distinct()
+    new = later.join(earlier, key, "left_anti").join(tables_with_backups(src, [p, c]), TABLE, "left_semi")
     return expand_copies(new.select(*TABLE, "line", "fingerprint", "copies"), spread=spread).select(
         *TABLE, F.lit(c).alias("snapshot_date"), "line", "fingerprint"
     )
@@ -168,7 +166,7 @@ def row_fingerprint(src: BackupSource) -> DataFrame:
 def key_projection(src: BackupSource) -> DataFrame:
     """Distinct line fingerprints of each existing backup (``hash_diff``)."""
     keys = data_lines(src.lines).select(*BACKUP, line_fingerprint("line").alias("hash_diff")).distinct()
-    return keys.join(existing_backups(src.files), BACKUP, "left_semi").select(*BACKUP, "hash_diff")
+    return join_by_backup(keys, existing_backups(src.files), "left_semi", by="hash_diff").select(*BACKUP, "hash_diff")
 
 
 def split_table_ref(table_ref: str) -> tuple[str, str]:
@@ -249,12 +247,10 @@ def pair_deltas_from_index(index: DataFrame, pairs: DataFrame) -> DataFrame:
     ``index`` holds distinct lines with copies per backup, so each side of the anti join
     sees every key once; only the fingerprint column of the earlier backups is read.
     """
-    cur = index.join(pairs.select("pair_id", *TABLE, F.col("curr_date").alias("snapshot_date")), BACKUP)
-    prv = (
-        index.select(*BACKUP, "fingerprint")
-        .join(pairs.select("pair_id", *TABLE, F.col("prev_date").alias("snapshot_date")), BACKUP)
-        .select("pair_id", *TABLE, "fingerprint")
-    )
+    later = pairs.select("pair_id", *TABLE, F.col("curr_date").alias("snapshot_date"))
+    earlier = pairs.select("pair_id", *TABLE, F.col("prev_date").alias("snapshot_date"))
+    cur = join_by_backup(index, later, by="fingerprint")
+    prv = join_by_backup(index.select(*BACKUP, "fingerprint"), earlier, by="fingerprint").select("pair_id", *TABLE, "fingerprint")
     return cur.join(prv, ["pair_id", *TABLE, "fingerprint"], "left_anti").select(
         "pair_id", *TABLE, "line", "fingerprint", "copies"
     )
@@ -264,10 +260,10 @@ def pair_deltas_from_lines(src: BackupSource, pairs: DataFrame) -> DataFrame:
     """New lines per pair straight from the lines: ``pair_id, schema_name, table_name, line,
     copies``. One grouped count over both dates of every pair."""
     lines = data_lines(src.lines)
-    as_curr = lines.join(pairs.select("pair_id", *TABLE, F.col("curr_date").alias("snapshot_date")), BACKUP).select(
+    as_curr = join_by_backup(lines, pairs.select("pair_id", *TABLE, F.col("curr_date").alias("snapshot_date"))).select(
         "pair_id", *TABLE, "line", F.lit(1).alias("_c"), F.lit(0).alias("_p")
     )
-    as_prev = lines.join(pairs.select("pair_id", *TABLE, F.col("prev_date").alias("snapshot_date")), BACKUP).select(
+    as_prev = join_by_backup(lines, pairs.select("pair_id", *TABLE, F.col("prev_date").alias("snapshot_date"))).select(
         "pair_id", *TABLE, "line", F.lit(0).alias("_c"), F.lit(1).alias("_p")
     )
     counted = as_curr.unionByName(as_prev).groupBy("pair_id", *TABLE, "line").agg(

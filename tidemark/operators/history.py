@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_range
-from tidemark.operators.bag import count_copies, expand_copies
+from tidemark.operators.bag import count_copies, expand_copies, join_by_backup
 from tidemark.sources.backups import BACKUP, TABLE, data_lines, existing_backups
 from tidemark.sources.tables import BackupSource
 
@@ -64,7 +64,7 @@ def _is_new(col_prev_seen="prev_seen") -> F.Column:
 def daily_new_counts(src: BackupSource, first, last, presence: DataFrame | None = None) -> DataFrame:
     """Distinct lines of D absent from D-1, with their copies on D, for every day pair."""
     p = presence if presence is not None else line_presence(line_counts(src, first, last))
-    return p.filter(_is_new()).join(day_pairs(src, first, last), BACKUP, "left_semi").select(
+    return join_by_backup(p.filter(_is_new()), day_pairs(src, first, last), "left_semi").select(
         *BACKUP, "line", "copies"
     )
 

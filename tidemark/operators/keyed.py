@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_range
+from tidemark.operators.bag import join_by_backup
 from tidemark.operators.history import day_pairs
 from tidemark.sources.backups import BACKUP, TABLE, data_lines, header_lines
 from tidemark.sources.tables import BackupSource
@@ -41,11 +42,10 @@ def keyed_change_classes(src: BackupSource, first, last) -> DataFrame:
     per_line = today.unionByName(yesterday).groupBy(*BACKUP, ID, "line").agg(
         F.max("_d").alias("_d"), F.max("_y").alias("_y")
     )
-    per_id = (
-        per_line.groupBy(*BACKUP, ID)
-        .agg(F.max("_d").alias("on_day"), F.max("_y").alias("on_prev"), F.min(F.col("_d") * F.col("_y")).alias("_all"))
-        .join(day_pairs(src, days[0], days[-1]), BACKUP, "left_semi")
+    per_id = per_line.groupBy(*BACKUP, ID).agg(
+        F.max("_d").alias("on_day"), F.max("_y").alias("on_prev"), F.min(F.col("_d") * F.col("_y")).alias("_all")
     )
+    per_id = join_by_backup(per_id, day_pairs(src, days[0], days[-1]), "left_semi", by=ID)
     change = (
         F.when((F.col("on_day") == 1) & (F.col("on_prev") == 0), F.lit("insert"))
         .when((F.col("on_day") == 0) & (F.col("on_prev") == 1), F.lit("delete"))

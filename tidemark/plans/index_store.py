@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.fingerprint import LINE_ALGORITHM, line_fingerprint
-from tidemark.operators.bag import count_copies
+from tidemark.operators.bag import count_copies, join_by_backup
 from tidemark.sources import hadoop
 from tidemark.sources.backups import BACKUP, backup_files, data_lines
 from tidemark.sources.tables import BackupSource
@@ -184,7 +184,7 @@ class IndexStore:
         )
 
     def _build(self, src: BackupSource, need: DataFrame, run_id: str) -> DataFrame:
-        lines = data_lines(src.lines).join(need.select(*BACKUP), BACKUP, "left_semi")
+        lines = join_by_backup(data_lines(src.lines), need.select(*BACKUP), "left_semi")
         index = count_copies(lines, [*BACKUP, "line"]).withColumn("fingerprint", line_fingerprint("line"))
         return self.add(index, need, run_id)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import diff, history, index, listing, requests, sketches, trends
+from tidemark.operators import diff, history, index, layout, listing, requests, sketches, trends
 from tidemark.plans.sql import BACKUP_CTES, DAILY_DELTA_CTE, DAY_PAIRS_CTE
 from tidemark.sources.tables import read_backup_tables, read_table
 
@@ -494,3 +494,36 @@ def run_delta_size_forecast(spark: SparkSession, source_dir: str, first, last) -
 def run_delta_anomaly_scores(spark: SparkSession, source_dir: str, first, last) -> DataFrame:
     return trends.delta_anomaly_scores(history.daily_delta_sizes(read_backup_tables(spark, source_dir), first, last))
 
+
+
+def run_layout_change_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layout.layout_change_delta(read_table(spark, source_dir, "snapshot_lines"))
+
+
+LAYOUT_CHANGE_DELTA_SQL = "WITH" + BACKUP_CTES + r""",
+one_header AS (
+    SELECT schema_name, table_name, snapshot_date, string_split(min(header), '|') AS names, min(header) AS header
+    FROM headers GROUP BY ALL HAVING min(header) = max(header)
+),
+changed AS (
+    SELECT c.*, p.names AS prev_names,
+           list_filter(c.names, lambda n: len(list_filter(c.names, lambda x: x = n)) = 1
+                                      AND len(list_filter(p.names, lambda x: x = n)) = 1) AS shared
+    FROM one_header c JOIN one_header p ON p.schema_name = c.schema_name AND p.table_name = c.table_name
+     AND p.snapshot_date = c.snapshot_date - 1 AND p.header <> c.header
+),
+now AS (
+    SELECT d.*, CASE WHEN len(string_split(line, '|')) = len(names) AND len(shared) > 0
+                     THEN list_transform(shared, lambda n: string_split(line, '|')[list_position(names, n)]) END AS key
+    FROM data d JOIN changed USING (schema_name, table_name, snapshot_date)
+),
+before AS (
+    SELECT DISTINCT d.schema_name, d.table_name, d.snapshot_date + 1 AS snapshot_date,
+           list_transform(shared, lambda n: string_split(line, '|')[list_position(prev_names, n)]) AS key
+    FROM data d JOIN changed c ON c.schema_name = d.schema_name AND c.table_name = d.table_name
+     AND c.snapshot_date = d.snapshot_date + 1
+    WHERE len(string_split(line, '|')) = len(prev_names) AND len(shared) > 0
+)
+SELECT schema_name, table_name, snapshot_date, line FROM now n WHERE key IS NULL OR NOT EXISTS (
+    SELECT 1 FROM before b WHERE b.schema_name = n.schema_name AND b.table_name = n.table_name
+      AND b.snapshot_date = n.snapshot_date AND b.key = n.key)"""

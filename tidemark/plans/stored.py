@@ -14,7 +14,7 @@ from tidemark.operators import diff, keyed
 from tidemark.operators.history import daily_new_counts
 from tidemark.plans.sql import BACKUP_CTES, DAILY_DELTA_CTE, DAY_PAIRS_CTE
 from tidemark.session import run_folder
-from tidemark.sources.backups import TABLE
+from tidemark.sources.backups import TABLE, existing_backups
 from tidemark.sources.tables import BackupSource, read_backup_tables
 
 # --- delta history ---------------------------------------------------------------------------
@@ -172,3 +172,48 @@ allv AS (SELECT * FROM start UNION ALL SELECT * FROM keyed_delta)
 SELECT schema_name, table_name, id, arg_max(line, snapshot_date) AS line, max(snapshot_date) AS updated_on
 FROM allv GROUP BY schema_name, table_name, id"""
 )
+
+
+# --- reconciliation --------------------------------------------------------------------------
+
+
+def reconcile_replica(spark: SparkSession, src: BackupSource, replica: DataFrame, day, work_root: str) -> DataFrame:
+    """Compare a kept replica (``schema_name, table_name, id, line``) with the backups of ``day``, and repair it.
+
+    One row per table and id where they disagree: ``action`` is 'delete' (only the replica has the id), 'add' (only the
+    backup has it) or 'repair' (the lines differ), with ``replica_line`` and ``source_line``. Of several lines of an id
+    in the backup the smallest counts. A table without a backup on that day has nothing to compare with.
+
+    The repaired replica is stored under ``<work_root>/corrected``; tables without a backup stay as they were.
+    """
+    day = parse_day(day, "day of the backup")
+    source = keyed.keyed_lines(src.lines).filter(F.col("snapshot_date") == F.lit(day)).groupBy(*TABLE, keyed.ID).agg(F.min("line").alias("source_line"))
+    backups = existing_backups(src.files, [day]).select(*TABLE, F.lit(True).alias("_backup"))
+    both = replica.select(*TABLE, keyed.ID, F.col("line").alias("replica_line")).join(source, [*TABLE, keyed.ID], "full_outer")
+    both.join(backups, TABLE, "left").write.parquet(f"{work_root}/compared")
+    compared = spark.read.parquet(f"{work_root}/compared")
+    right = F.when(F.col("_backup"), F.col("source_line")).otherwise(F.col("replica_line"))
+    compared.select(*TABLE, keyed.ID, right.alias("line")).filter("line IS NOT NULL").write.parquet(f"{work_root}/corrected")
+    action = F.when(F.col("source_line").isNull(), "delete").when(F.col("replica_line").isNull(), "add").otherwise("repair")
+    return compared.filter(F.col("_backup") & ~F.col("replica_line").eqNullSafe(F.col("source_line"))).select(
+        *TABLE, keyed.ID, action.alias("action"), "replica_line", "source_line"
+    )
+
+
+def run_replica_reconcile(spark: SparkSession, source_dir: str, first, last) -> DataFrame:
+    """Keep a replica from the daily deltas, then reconcile it with the last day's backups."""
+    work, src = run_folder(spark, "replica"), read_backup_tables(spark, source_dir)
+    return reconcile_replica(spark, src, current_state_merge(spark, src, first, last, f"{work}/state"), last, work)
+
+
+REPLICA_RECONCILE_SQL = "WITH" + BACKUP_CTES + ", replica AS (" + CURRENT_STATE_MERGE_SQL + """),
+there AS (SELECT schema_name, table_name FROM backups WHERE snapshot_date = DATE '{last}'),
+source AS (
+    SELECT schema_name, table_name, split_part(line, '|', 1) AS id, min(line) AS line FROM data
+    WHERE snapshot_date = DATE '{last}' AND starts_with(schema_name, 'tenant_') AND contains(line, '|') GROUP BY ALL
+)
+SELECT schema_name, table_name, id,
+       CASE WHEN s.line IS NULL THEN 'delete' WHEN r.line IS NULL THEN 'add' ELSE 'repair' END AS action,
+       r.line AS replica_line, s.line AS source_line
+FROM replica r FULL JOIN source s USING (schema_name, table_name, id) JOIN there USING (schema_name, table_name)
+WHERE r.line IS DISTINCT FROM s.line"""
