@@ -96,6 +96,38 @@ def test_article_without_its_surroundings(spark):
     assert html_template.extract_articles(df.limit(0)).count() == 0
 
 
+def text_of(page):
+    return "\n\n".join(b.text for b in html_template.parse(page)[0])
+
+
+def test_markup_as_browsers_read_it():
+    """Made-up fragments: inline adverts, stray quotes, names that only look like boilerplate, a form around everything."""
+    assert text_of('<p>Go <span class="advert">buy <span>now</span> this</span>on</p>') == "Go on"
+    assert text_of('<p class="a"">Hello') == "Hello"
+    assert text_of("<p title=Bob's>One</p><p>Two</p><p title=Ann's>Three</p>") == "One\n\nTwo\n\nThree"
+    assert text_of('<article><section class="related-work">A</section><div id=share-price>B</div><ul class="comment-list"><li>C</ul></article>') == "A\n\nB"
+    assert text_of("<form action=/><nav>Home</nav><article><p>All of it</article><input></form>") == "All of it"
+    assert text_of("<form action=/><div>The whole page lies in a form</div></form><p>Foot") == "The whole page lies in a form\n\nFoot"
+    assert text_of("<p>A long enough text</p><form>Search</form>") == "A long enough text"
+
+
+def test_shared_text_goes_without_any_name(spark):
+    """Made-up pages without telling names: what all pages of the host say stands in one element, the article in another."""
+    page = "<body><div><div class=x1><p>Part of the Daily Group</p><p>Write to us</p></div><div class=x2><p>{0} is new.</p><p>{0} costs {1}.</p></div></div>"
+    rows = [(i, f"http://h.org/{i}", page.format(f"Thing {i}", i)) for i in range(6)]
+    rows += [(10 + i, "http://copy.org/", page.format("Copy", 1)) for i in range(3)]  # nothing differs: all of it stays
+    found = html_template.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    text = {r.page_id: r.text for r in found.collect()}
+    assert [text[i] for i in range(6)] == [f"Thing {i} is new.\n\nThing {i} costs {i}." for i in range(6)]
+    assert text[10] == text[12] == "Part of the Daily Group\n\nWrite to us\n\nCopy is new.\n\nCopy costs 1."
+
+
+def test_template_takes_ordered_and_nested_classes():
+    tokens = list(range(1, 11))
+    assert html_template.nested_template(tokens, [[1, 5, 10], [2, 3], [6, 7]]) == {1, 2, 3, 5, 6, 7, 10}
+    assert html_template.nested_template(tokens, [[1, 5, 10], [3, 2], [4, 6], [7, 99]]) == {1, 5, 10}
+
+
 def test_neighbours_recall_ties_and_unusable_vectors(spark):
     """Random vectors, 300 equal ones among them, and some that take no part."""
     random = np.random.default_rng(2)
