@@ -148,6 +148,8 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
     assert set(found) == set(range(0, 1500, 50)) and hits >= 0.9 * 20 * 30
     assert found[600] == list(range(601, 621))
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+    few = df.filter("vec_id < 15").union(df.filter("vec_id = 3"))  # one row stands twice
+    assert neighbours.nearest_neighbours(few, few).groupBy("query_id").count().filter("count = 14").count() == 15
 
 
 def test_pipeline_stages_pass_on_documents(spark):

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -72,6 +73,19 @@ def test_token_counts_equal_the_library(docs):
         assert row.n == len(library.encode(row.text or ""))
 
 
+def test_very_long_words_are_counted_in_time():
+    """Made-up words of 200,000 letters: one letter, a short pattern, and letters by chance, some unknown to the model."""
+    model = read("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    dice = random.Random(4)
+    words = ["a" * 200_000, "then" * 50_000, "".join(dice.choices("etaoinéж\u1234\U0001F9FF", k=200_000))]
+    counter = token_counts.counter(model)
+    started = time.process_time()
+    counts = counter.texts(words)
+    assert time.process_time() - started < 15  # over a minute each when merged like short words
+    assert counts == [len(library.encode(w)) for w in words] and not any(len(w) > 100 for w in counter.known)
+
+
 def test_packing_places_every_token_once(docs, no_docs):
     spec = read("byte_bpe_50k.json", "r")
     library, capacity = Tokenizer.from_str(spec), 64
@@ -119,6 +133,15 @@ def brute_repeats(texts):
     return found
 
 
+def test_a_repeated_row_keeps_its_text(spark):
+    """Made-up text, twice with one id and once more with another."""
+    text = "".join(random.Random(8).choices("abcdefgh ", k=900))
+    rows = [(1, text, "f", 1, "l"), (1, text, "f", 1, "l"), (2, "x" + text, "f", 1, "l")]
+    for parts in (1, 3):
+        cut = suffix_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(parts))
+        assert sorted((r.doc_id, r.cut.n_removed) for r in cut.collect()) == [(1, 0), (1, 0), (2, 900)]
+
+
 def test_repeated_passages_go_and_the_first_stays(spark, no_docs):
     """Made-up text: passages of 99, 100 and more bytes, copied whole, in part, twice, and inside one document."""
     rnd = random.Random(3)

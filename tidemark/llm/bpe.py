@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Words, and pieces of words, remembered by each Python worker; when full, the memory starts anew.
-REMEMBERED = 400_000
+#: Words, and pieces of words, remembered by each Python worker, and their most characters; when full, the memory starts anew.
+REMEMBERED, LONGEST = 400_000, 48
 
 ENCODED = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType()),
@@ -47,6 +47,15 @@ class Ranks(dict):
         return math.inf
 
 
+def remembered(memory: dict, key: bytes | str, value: tuple[bytes, str]) -> tuple[bytes, str]:
+    """``value``, kept in ``memory`` if ``key`` is short."""
+    if len(key) <= LONGEST:
+        if len(memory) >= REMEMBERED:
+            memory.clear()
+        memory[key] = value
+    return value
+
+
 class ForcedBoundaryEncoder:
     """Encodes as the tokenizer file says, for vocabularies with word ends whose tokens hold no white space."""
 
@@ -77,10 +86,8 @@ class ForcedBoundaryEncoder:
                 found.append((struct.pack("<I", self.special[part]), part))
             else:
                 found += [self.known.get(p) or self.piece(p) for p in self.pieces(part)]
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        got = self.words[word] = b"".join([ids for ids, _ in found]), " ".join([shown for _, shown in found])
-        return got
+        got = b"".join([ids for ids, _ in found]), " ".join([shown for _, shown in found])
+        return remembered(self.words, word, got)
 
     def _latin_splitter(self, spec: dict) -> regex.Pattern | None:
         """The file's own split pattern, if it lower-cases and splits by one: then Latin words need no library call."""
@@ -106,10 +113,7 @@ class ForcedBoundaryEncoder:
             if b == len(piece):
                 symbols[-1] += self.end
             tokens += self.merge(symbols)
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        got = self.known[piece] = struct.pack(f"<{len(tokens)}I", *map(self.ids.__getitem__, tokens)), " ".join(tokens)
-        return got
+        return remembered(self.known, piece, (struct.pack(f"<{len(tokens)}I", *map(self.ids.__getitem__, tokens)), " ".join(tokens)))
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Merge the pair of lowest rank, leftmost first, until none is left."""

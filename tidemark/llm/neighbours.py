@@ -60,7 +60,10 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     rows = []
     for at in range(0, len(queries), 256):
         some, some_ids = queries[at : at + 256], query_ids[at : at + 256]
-        scores = np.where(candidates(vectors, some, longest), some @ vectors.T, -np.inf)
+        found = candidates(vectors, some, longest)
+        # Where the buckets hold fewer than asked for, nothing is left out.
+        found[np.count_nonzero(found, axis=1) <= k] = True
+        scores = np.where(found, some @ vectors.T, -np.inf)
         scores[some_ids[:, None] == ids] = -np.inf
         for query_id, query, score in zip(some_ids.tolist(), some, scores):
             last = np.partition(score, -k)[-k] if len(score) > k else -np.inf
@@ -78,11 +81,12 @@ def nearest_neighbours(
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` (from 1), ``id_col``, ``score``.
 
     Nearest first, ties to the smaller id; a query never finds its own id. Vectors that are not :func:`usable` take no
-    part. All vectors have one length. Fewer than ``k`` rows come back where fewer candidates are found.
+    part. All vectors have one length. With fewer than ``k`` others, all of them come back. Rows of one id count once.
     """
     vectors, queries = (
         df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
         .filter(usable(F.col("v")) & F.col("id").isNotNull())
+        .dropDuplicates(["id"])
         for df in (vectors, queries)
     )
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))

@@ -110,6 +110,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of each document. Of equal runs in a block only the first stays open; the others are settled here."""
     for batch in batches:
         batch = batch.take(pc.sort_indices(batch, sort_keys=[(batch.schema.names[0], "ascending")]))
+        ids = batch.column(0).to_numpy()
+        batch = batch.filter(pa.array(np.append(True, ids[1:] != ids[:-1])[: len(ids)]))  # a repeated row is one document
         size = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch.column(1)), 0)).to_numpy()
         cuts = np.flatnonzero(np.diff(size // BLOCK, prepend=0, append=-1)) if len(size) else []
         for at, end in zip([0, *cuts], cuts):
@@ -147,6 +149,8 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Sort whole buckets together, about a block at a time, and give the strings that stand earlier as spans."""
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
+        keys = np.stack([rows[c].to_numpy() for c in ("name", "id", "start")])
+        rows = rows.filter(pa.array(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))))  # repeated rows again
         data = rows["data"].combine_chunks()
         size = pc.binary_length(data).to_numpy()
         count, start, ids = (rows[c].to_numpy() for c in ("count", "start", "id"))
@@ -175,22 +179,23 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of UTF-8 bytes that a repeat covers: ``id``, ``from``, ``to`` (exclusive). Spans may overlap.
 
-    Of equal strings the one in the smallest id, and there the leftmost, is the original. Ids are unique longs. Texts
+    Of equal strings the one in the smallest id, and there the leftmost, is the original. Ids are longs; rows of one id
+    hold one text and count as one document. Texts
     under 100 bytes, empty or null have no span.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("octet_length(text) >= 100")
     runs = texts.mapInArrow(_runs, "name long, hash long, id long, start long, count long")
     # One shuffle, by anchor, serves both windows.
-    equal = Window.partitionBy("name", "hash").orderBy("id", "start")
+    equal = Window.partitionBy("name", "hash")
     bucket = Window.partitionBy("name")
     found = runs.repartition("name").select(
-        "*", F.row_number().over(equal).alias("nth"), (F.min("hash").over(bucket) != F.max("hash").over(bucket)).alias("mixed")
+        "*", (F.struct("id", "start") != F.min(F.struct("id", "start")).over(equal)).alias("again"), (F.min("hash").over(bucket) != F.max("hash").over(bucket)).alias("mixed")
     )
-    found = stored(found.filter("count < 0 or nth > 1 or mixed"), "repeated-runs")
-    settled = found.filter("count < 0 or nth > 1")
+    found = stored(found.filter("count < 0 or again or mixed"), "repeated-runs")
+    settled = found.filter("count < 0 or again")
     whole = settled.select("id", F.col("start").alias("from"), (F.col("start") + F.abs("count") + LENGTH - 1).alias("to"))
 
-    unsettled = found.filter("count > 0 and nth = 1").groupBy("id").agg(F.collect_list(F.struct("name", "start", "count")).alias("runs"))
+    unsettled = found.filter("count > 0 and not again").groupBy("id").agg(F.collect_set(F.struct("name", "start", "count")).alias("runs"))
     data = texts.join(unsettled, "id").mapInArrow(_surroundings, "name long, id long, start long, count long, data binary")
     ends = data.repartition("name").sortWithinPartitions("name", "id", "start").mapInArrow(_sorted_buckets, "id long, from long, to long")
     return whole.union(ends)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,13 @@ from sentencepiece import SentencePieceProcessor
 
 #: Stands for a space inside pieces.
 SPACE = "▁"
-#: Words remembered by each Python worker; when full, the memory starts anew.
-REMEMBERED = 400_000
+#: Words remembered by each Python worker, and their most characters; when full, the memory starts anew.
+REMEMBERED, LONGEST = 400_000, 48
+#: Words of more characters are merged one by one: in a batch, each of their merges would hold up all others.
+LONG = 1_000
 NONE = np.iinfo(np.int64).max
+#: In the place of a symbol that another has taken in.
+GONE = -2
 
 
 class RankSynchronousCounter:
@@ -41,6 +46,7 @@ class RankSynchronousCounter:
                 left, right = self.rank.get(piece[:cut]), self.rank.get(piece[cut:])
                 if left is not None and right is not None:
                     pairs[left * self.size + right] = i
+        self.pairs = pairs
         keys, merged = (np.fromiter(x, np.int64, len(pairs)) for x in (pairs.keys(), pairs.values()))
         self._fill_table(keys, merged)
         #: Merging all places of a pair at once is exact unless the new piece opens a merge of lower rank.
@@ -61,8 +67,14 @@ class RankSynchronousCounter:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = list({w for words in split for w in words})
-        self.known.update(zip(new, self.count(new)))
-        return [sum(map(self.known.__getitem__, words)) for words in split]
+        short = [w for w in new if len(w) <= LONG]
+        self.known.update(zip(short, self.count(short)))
+        self.known.update((w, self.count_long(w)) for w in new if len(w) > LONG)
+        counts = [sum(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST:
+                del self.known[word]
+        return counts
 
     def _fill_table(self, keys: np.ndarray, merged: np.ndarray) -> None:
         """A hash table in arrays: ``keys`` go to their slot or, where it is taken, to the next free one."""
@@ -125,6 +137,32 @@ class RankSynchronousCounter:
             rank[left] = np.where(same, self._ranks(symbols[left], symbols[right]), NONE)
         return total.tolist()
 
+    def count_long(self, word: str) -> int:
+        """The same for one word with a queue of its pairs, so that time stays in proportion to its length."""
+        codes = np.frombuffer(word.encode("utf-32-le"), np.uint32)
+        symbols, n = self.characters[codes].tolist(), len(codes)
+        total = n + int(((codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF))[np.array(symbols) < 0].sum())
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+
+        def pair(i: int, j: int) -> int | None:
+            return self.pairs.get(symbols[i] * self.size + symbols[j]) if symbols[i] >= 0 and symbols[j] >= 0 else None
+
+        waiting = [(rank, i, symbols[i], symbols[i + 1]) for i in range(n - 1) if (rank := pair(i, i + 1)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i, left, right = heappop(waiting)
+            j = after[i]
+            if symbols[i] != left or j >= n or symbols[j] != right:
+                continue
+            symbols[i], symbols[j], after[i] = rank, GONE, after[j]
+            total -= 1
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n and (new := pair(a, b)) is not None:
+                    heappush(waiting, (new, a, symbols[a], symbols[b]))
+        return total
+
     def _apart(self, place: np.ndarray, word: np.ndarray, rank: np.ndarray) -> np.ndarray:
         """From the left, the places that share no symbol with the one before; only a word's first where needed."""
         first = np.append(True, word[1:] != word[:-1])[: len(place)]
