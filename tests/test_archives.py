@@ -19,6 +19,8 @@ CASES = [
     ("layout_change_delta", reports.run_layout_change_delta, reports.LAYOUT_CHANGE_DELTA_SQL, {}),
     ("replica_reconcile", lambda s, d: stored.run_replica_reconcile(s, d, FIRST, LAST), stored.REPLICA_RECONCILE_SQL,
      {"first": "2024-05-01", "last": "2024-05-21"}),
+    ("gap_repair_deltas", lambda s, d: publishing.run_gap_repair_deltas(s, d, FIRST, LAST), publishing.GAP_REPAIR_DELTAS_SQL,
+     {"first": "2024-05-01", "last": "2024-05-21"}),
     ("keyed_delta_parquet", lambda s, d: exports.run_keyed_delta_parquet(s, d, "20240509", "20240515"),
      exports.KEYED_DELTA_PARQUET_SQL, {"prev": "2024-05-09", "curr": "2024-05-15"}),
 ]
