@@ -61,7 +61,7 @@ def test_earlier_index_is_read_as_fingerprints_only(spark, scratch_dir):
     plan = _plan(pair_deltas_from_index(store.read(backups), pairs))
     read = [s for s in plan.split("ReadSchema: ")[1:] if "fingerprint" in s]
     # The later backup is read with its lines; the earlier one only as fingerprints.
-    assert any(s.startswith("struct<fingerprint:string,run_id:string>") for s in read), read
+    assert any(s.startswith("struct<fingerprint:string>") for s in read), read
     assert any(s.startswith("struct<fingerprint:string,line:string,copies:bigint") for s in read), read
 
 
