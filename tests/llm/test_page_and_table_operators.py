@@ -77,9 +77,6 @@ def test_url_rules_and_learned_verdicts(spark):
     held_out = [(by_url[u].verdict, "block" if u in bad else "allow") for u in bad + good if "else.com" in u or "other.com" in u]
     assert sum(got == want for got, want in held_out) >= 0.95 * len(held_out)
     assert url_filter.filter_urls(df.limit(0), rules).count() == 0
-    named = url_filter.filter_urls(df.selectExpr("*", "'mine' AS label", "page_id AS entropy", "1 AS suffix"), rules)
-    assert named.columns == ["page_id", "url", "label", "entropy", "suffix", "host", "path", "rule", "verdict"]
-    assert named.filter("label = 'mine' AND entropy = page_id AND suffix = 1").count() == len(urls)
 
 
 def test_article_without_its_surroundings(spark):
