@@ -31,15 +31,17 @@ def count_copies(df: DataFrame, keys: list[str], name: str = "copies") -> DataFr
 PARTS = 16
 
 
-def join_by_backup(rows: DataFrame, backups: DataFrame, how: str = "inner", by: str = "line") -> DataFrame:
-    """Join ``rows`` of many backups with a small table about backups, on the backup's key.
+def join_by_backup(
+    rows: DataFrame, backups: DataFrame, how: str = "inner", by: str = "line", on: tuple[str, ...] = tuple(BACKUP)
+) -> DataFrame:
+    """Join ``rows`` of many backups with a small table about backups, on the backup's key (or that of its files).
 
     Spark sends the small table to all tasks where it can. Where it can't, the rows are shuffled by key and a hash of
     column ``by``, so that one large backup never ends up in one task.
     """
     parts = backups.withColumn("_part", F.explode(F.array(*map(F.lit, range(PARTS)))))
     part = F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int")
-    return rows.withColumn("_part", part).join(parts, [*BACKUP, "_part"], how).drop("_part")
+    return rows.withColumn("_part", part).join(parts, [*on, "_part"], how).drop("_part")
 
 
 def expand_copies(

@@ -17,6 +17,20 @@ def _fields(line: str) -> Column:
     return F.split(line, r"\|", -1)
 
 
+def named_fields(lines: DataFrame, needed: list[str]) -> DataFrame:
+    """``names``, the fields of each backup's header, for backups with one distinct header that has all ``needed`` once."""
+    headers = header_lines(lines).groupBy(*BACKUP).agg(F.min("header").alias("h"), F.max("header").alias("_other")).filter("h = _other")
+    names = headers.select(*BACKUP, _fields("h").alias("names"))
+    for name in needed:
+        names = names.filter(F.size(F.filter("names", lambda x: x == name)) == 1)
+    return names
+
+
+def field(name: str, values: str = "_fields", names: str = "names") -> Column:
+    """The value of field ``name``, where ``values`` are a line's fields in the order of ``names``; null without it."""
+    return F.get(values, F.array_position(names, name).cast("int") - 1)
+
+
 def layout_changes(lines: DataFrame) -> DataFrame:
     """Backups whose header differs from that of the day before.
 
