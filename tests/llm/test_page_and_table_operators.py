@@ -77,6 +77,11 @@ def test_url_rules_and_learned_verdicts(spark):
     held_out = [(by_url[u].verdict, "block" if u in bad else "allow") for u in bad + good if "else.com" in u or "other.com" in u]
     assert sum(got == want for got, want in held_out) >= 0.95 * len(held_out)
     assert url_filter.filter_urls(df.limit(0), rules).count() == 0
+    # Columns called like the features come back as they were, and change nothing.
+    clashing = df.selectExpr("page_id", "url", "'mine' AS label", "page_id AS entropy", "'x' AS suffix", "'old' AS host")
+    again = {r.page_id: r for r in url_filter.filter_urls(clashing, rules).collect()}
+    assert all((r.label, r.entropy, r.suffix, r.host, r.verdict) == ("mine", i, "x", rows[i].host, rows[i].verdict) for i, r in again.items())
+    assert again.keys() == rows.keys()
 
 
 def test_article_without_its_surroundings(spark):

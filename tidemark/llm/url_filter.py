@@ -115,15 +115,20 @@ def filter_urls(df: DataFrame, rules: list[UrlRule], url_col: str = "url") -> Da
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
     The longest fitting rule decides and is named in ``rule``. Where none fits, the trees decide; they learn from
-    the URLs that the rules decide.
+    the URLs that the rules decide. Columns that ``df`` has under these four names are replaced; all others stay.
     """
-    rows = with_host_and_path(df, url_col)
+    # Under other names for the time being, the caller's columns can't clash with the features.
+    given = {c: f"_given_{i}" for i, c in enumerate(df.columns)}
+    url = given[url_col]
+    rows = with_host_and_path(df.toDF(*given.values()), url)
     host, path = F.col("host"), F.col("path")
     longest = sorted(rules, key=lambda r: len(r.text), reverse=True)
     rows = rows.withColumns({
         "rule": F.coalesce(*(F.when(r.fits(host, path), r.text) for r in longest), F.lit(None).cast("string")),
         "_ruled": F.coalesce(*(F.when(r.fits(host, path), r.verdict) for r in longest), F.lit(None).cast("string")),
     })
-    scored = judge_urls(rows.withColumn("label", (F.col("_ruled") == "block").cast("double")), url_col)
+    scored = judge_urls(rows.withColumn("label", (F.col("_ruled") == "block").cast("double")), url)
     learned = F.when(F.col("block_score") >= BLOCK_FROM, "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("_ruled", learned)).drop("_ruled", "label", "block_score")
+    added = ["host", "path", "rule", "verdict"]
+    kept = [F.col(name).alias(c) for c, name in given.items() if c not in added]
+    return scored.withColumn("verdict", F.coalesce("_ruled", learned)).select(*kept, *added)
