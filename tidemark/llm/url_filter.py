@@ -19,6 +19,8 @@ FEATURES = (
 )
 #: The trees are fitted on about this many labelled rows at most, chosen by a hash of the URL; all rows are judged.
 TRAINING_ROWS = 20_000
+#: These few rows lie in so many partitions: boosting runs about a hundred small jobs over them, whatever the table's size.
+TRAINING_PARTS = 4
 #: Block from this probability on: a good page that is blocked is lost, a bad one meets later filters.
 BLOCK_FROM = 0.7
 
@@ -105,7 +107,8 @@ def judge_urls(df: DataFrame, url_col: str = "url", seed: int = 7) -> DataFrame:
     share = F.pmod(F.xxhash64(F.col(url_col)), F.lit(1_000_000)) < min(1.0, TRAINING_ROWS / labels) * 1_000_000
     together = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
-    model = trees.fit(together.transform(rows.filter(F.col("label").isNotNull() & share)).select("_features", "label"))
+    examples = together.transform(rows.filter(F.col("label").isNotNull() & share)).select("_features", "label")
+    model = trees.fit(examples.repartition(TRAINING_PARTS))
     model.setPredictionCol("_prediction").setRawPredictionCol("_raw").setProbabilityCol("_probability")
     scored = model.transform(together.transform(rows)).withColumn("block_score", vector_to_array("_probability")[1])
     return scored.drop("suffix", "_features", "_raw", "_probability", "_prediction", *FEATURES)
