@@ -37,6 +37,12 @@ def test_long_common_starts_still_part_strings(spark):
     assert len(widths) == 8 and max(widths) < 400
 
 
+def test_steps_of_a_long_string_column_are_equally_full(spark):
+    rows = spark.range(20_160).selectExpr("id", "lpad(id, 6, '0') AS name")
+    placed = sharding.shard_rows(rows, "id", ["name"], 16).groupBy("shard").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    assert sorted((r.low, r.high) for r in placed.collect()) == [(i, i + 1259) for i in range(0, 20_160, 1260)]
+
+
 def test_written_shards_keep_all_rows_and_columns(spark, scratch_dir):
     rows = [(i // 2, f"s{i % 3}", i, "mine") for i in range(50)]
     df = spark.createDataFrame(rows, "id long, shard string, slot long, lang string")

@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.llm.shared import stored, with_group_index
 
@@ -20,10 +19,6 @@ from tidemark.llm.shared import stored, with_group_index
 BITS = 4
 
 
-#: Values of a string column whose order gives the borders of its steps, about.
-SAMPLE = 10_000
-
-
 def hilbert_index(point: Column, dimensions: int, bits: int) -> Column:
     """Place of a grid point, an array of coordinates below ``2 ** bits``, on the Hilbert curve.
 
@@ -64,23 +59,21 @@ def hilbert_index(point: Column, dimensions: int, bits: int) -> Column:
     ))
 
 
-def _borders(rows: DataFrame, columns: list[str], id_col: str, total: int, steps: int) -> list[list]:
-    """Per column, up to ``steps - 1`` values that part its rows into equally full steps.
+def _borders(rows: DataFrame, column: str, steps: int) -> list:
+    """Up to ``steps - 1`` values that part all rows into equally full steps: each is the last one of its step.
 
-    Those of a string column come from its order among about :data:`SAMPLE` rows, chosen by a hash of their id.
+    The distinct values are counted, sorted by ranges and numbered through, so no task holds more than a range.
     """
-    strings = [c for c in columns if isinstance(rows.schema[c].dataType, T.StringType)]
-    found = {}
-    if numbers := [c for c in columns if c not in strings]:
-        shares = F.array(*(F.lit(i / steps) for i in range(1, steps)))
-        found |= rows.agg(*(F.percentile_approx(F.col(c).cast("double"), shares, 1000).alias(c) for c in numbers)).first().asDict()
-    if strings:
-        chosen = rows.filter(F.pmod(F.xxhash64(id_col), F.lit(max(1, total))) < SAMPLE)
-        for c in strings:
-            ordered = chosen.agg(F.array_sort(F.collect_list(c)).alias("v"))
-            places = F.sequence(F.lit(1), F.lit(steps - 1))
-            found |= ordered.select(F.transform(places, lambda i: F.get("v", F.floor(i * F.size("v") / steps).cast("int"))).alias(c)).first().asDict()
-    return [sorted({v for v in found[c] or [] if v is not None}) for c in columns]
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
+    counts = stored(counts.repartitionByRange("v").withColumn("_range", F.spark_partition_id()), "shard-values")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = counts.groupBy("_range").agg(F.sum("n").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    end = F.col("_start") + F.sum("n").over(Window.partitionBy("_range").orderBy("v"))
+    lasts = F.array(*(F.lit(-(-i * total // steps)).cast("long") for i in range(1, steps)))
+    placed = counts.join(F.broadcast(starts), "_range").withColumn("_end", end)
+    found = placed.filter(F.exists(lasts, lambda last: (last > F.col("_end") - F.col("n")) & (last <= F.col("_end"))))
+    return [r["v"] for r in found.select("v").orderBy("v").collect()]
 
 
 def shard_and_slot(total: int, shards: int) -> tuple[Column, Column]:
@@ -103,7 +96,7 @@ def shard_rows(df: DataFrame, id_col: str, dimensions: list[str], shards: int, b
     def step(d: str, borders: list) -> Column:
         return reduce(lambda so_far, c: so_far + F.when(F.col(d) > F.lit(c), 1).otherwise(0), borders, F.lit(0))
 
-    point = F.array(*(step(d, b) for d, b in zip(columns, _borders(rows, columns, id_col, total, 1 << bits))))
+    point = F.array(*(step(d, _borders(rows, d, 1 << bits)) for d in columns))
     rows = rows.withColumn("_cell", hilbert_index(point, len(dimensions), bits)).drop(*columns)
     cells = rows.groupBy("_cell").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
