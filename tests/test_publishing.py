@@ -11,7 +11,7 @@ from tidemark.functions.dates import BadDateError
 from tidemark.operators.diff import MissingBackupError
 from tidemark.plans import jobs, publish, publishing
 from tidemark.session import run_folder
-from tidemark.sources.tables import read_backup_tables
+from tidemark.sources.tables import BackupSource, read_backup_tables
 
 PAIR = {"prev": "2024-05-14", "curr": "2024-05-15"}
 P, C = dt.date(2024, 5, 14), dt.date(2024, 5, 15)
@@ -95,3 +95,48 @@ def test_index_reuse_second_run_reuses(spark):
     second = {tuple(r[:5]): r.action for r in publishing.run_index_reuse(spark, d).collect()}
     assert set(first.values()) == {"built"}
     assert set(second.values()) == {"reused"} and first.keys() == second.keys()
+
+
+def _made_up_source(spark, days, tables):
+    """Backups made up for the test: on day n, each table has the lines 0 to n."""
+    lines = [(d, "made", t, f, x) for n, d in enumerate(days) for t in tables
+             for f, x in [("_HEADER_000", "id"), *(("part-0", f"{t}|{k}") for k in range(n + 1))]]
+    files = [(f"{d:%Y%m%d}/made/{t}/{f}", f"{d:%Y%m%d}", "made", t, f, 10, dt.datetime(2024, 1, 1)) for d in days for t in tables
+             for f in ("_HEADER_000", "part-0")]
+    return BackupSource(
+        spark.createDataFrame(lines, "snapshot_date date, schema_name string, table_name string, file_name string, line string"),
+        spark.createDataFrame(files, "file_path string, dump_dir string, schema_name string, table_name string, file_name string, "
+                                     "size_bytes long, modified_at timestamp_ntz"),
+    )
+
+
+def test_deltas_that_share_a_new_folder_are_published_together(spark, scratch_dir, monkeypatch):
+    days = [dt.date(2024, 5, d) for d in (1, 2, 3)]
+    src = _made_up_source(spark, days, ["a", "b"])
+    monkeypatch.setattr(publish, "publish_one", lambda *a, **k: pytest.fail("a Spark write for a single delta"))
+    pairs = [jobs.Pair(0, "made", "a", days[0], days[2], (f"{scratch_dir}/x",)), jobs.Pair(1, "made", "b", days[1], days[2]),
+             jobs.Pair(2, "made", "a", days[1], days[2], (f"{scratch_dir}/y",))]
+    pubs = jobs.run_pairs(spark, src, pairs, f"{scratch_dir}/out", f"{scratch_dir}/index", f"{scratch_dir}/work")
+    assert [(p.error, p.rows_written) for p in pubs] == [(None, 2), (None, 1), (None, 1)]
+
+    def held(folder):
+        data = [x for p in glob.glob(f"{folder}/part-*") for x in gzip.open(p, "rt").read().splitlines()]
+        return sorted(data), open(f"{folder}/_SUCCESS").read()
+
+    assert held(f"{scratch_dir}/out/20240503T/made/a") == (["a|2"], "1\n")  # the last one's delta
+    assert held(f"{scratch_dir}/x/made/a/20240503") == (["a|1", "a|2"], "2\n")
+    assert held(f"{scratch_dir}/y/made/a/20240503") == (["a|2"], "1\n")
+    assert held(f"{scratch_dir}/out/20240503T/made/b") == (["b|2"], "1\n")
+
+
+def test_a_delta_that_text_cannot_carry_leaves_the_others_together(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(publish, "publish_one", lambda *a, **k: pytest.fail("a Spark write for a single delta"))
+    counts = spark.createDataFrame([(0, "good", 2), (1, "bad\nline", 1), (2, "fine", 1)], "pair_id long, line string, copies long")
+    stored = publish.store_counts(counts, f"{scratch_dir}/counts")
+    assert not glob.glob(f"{scratch_dir}/counts/*=*")  # no folder for each delta
+    day = dt.date(2024, 5, 2)
+    pubs = [publish.Publication(i, "made", f"t{i}", day, day, b"h\n", [("primary", f"{scratch_dir}/out/{i}")], n, 1, 10)
+            for i, n in enumerate((2, 1, 1))]
+    publish.publish_all(spark, stored, pubs, stage=f"{scratch_dir}/stage")
+    assert [p.error for p in pubs] == [None, f"publish failed: {publish.UNWRITABLE}", None]
+    assert [os.path.exists(f"{scratch_dir}/out/{i}/_SUCCESS") for i in range(3)] == [True, False, True]
