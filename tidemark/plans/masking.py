@@ -22,7 +22,7 @@ from tidemark.session import run_folder
 from tidemark.sources.backups import BACKUP, TABLE
 from tidemark.sources.tables import BackupSource, read_backup_tables
 
-FOUND = "line string, copies bigint, fits boolean, pair_id bigint"
+FOUND = "line string, copies bigint, pair_id bigint, fits boolean"
 
 
 def mask_fields(fields: Column, names: Column, masked: list[str], secret: str) -> Column:
@@ -59,7 +59,7 @@ def publish_masked_deltas(
     fits = F.size("_fields") == F.size("names")
     line = F.when(fits, mask_fields(F.col("_fields"), F.col("names"), masked, secret)).otherwise(F.col("line"))
     found = lines.select(line.alias("line"), "copies", fits.alias("fits"), "pair_id")
-    found.hint("rebalance", "pair_id").write.partitionBy("fits", "pair_id").parquet(f"{work}/found")
+    found.hint("rebalance", "pair_id").sortWithinPartitions("fits", "pair_id").write.partitionBy("fits").parquet(f"{work}/found")
     found = spark.read.schema(FOUND).parquet(f"{work}/found")
     found.filter("NOT fits").join(pairs, "pair_id").select(*BACKUP, "line", "copies").write.mode("overwrite").parquet(held_root)
 
