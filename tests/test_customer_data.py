@@ -1,6 +1,7 @@
 """Jobs over customer and invoice records: masking, erasure and totals."""
 
 import datetime as dt
+import glob
 import hashlib
 from decimal import Decimal
 
@@ -97,3 +98,14 @@ def test_erased_records_leave_no_copy(spark, scratch_dir):
     left = sorted((r.table_name, r.line) for r in cleaned.current(lines).collect())
     assert left == [("other", "1|Ann"), ("people", ""), ("people", ""), ("people", "1"), ("people", "12|Dan"), ("people", "1|name"), ("people", "3|Cid")]
     assert not cleaned.stored().filter("line LIKE '%Bob%' OR line LIKE '%An%'").count()
+
+
+def test_many_cleaned_files_are_written_by_many_tasks(spark, scratch_dir):
+    """Made-up customers in 40 files."""
+    rows = [("20240101", "s", "people", f"part-{i}", x) for i in range(40) for x in ("1|Ann", f"2{i}|Bob")]
+    lines = spark.createDataFrame(rows, "dump_dir string, schema_name string, table_name string, file_name string, line string")
+    cleaned = erasure.CleanedFiles(spark, f"{scratch_dir}/cleaned")
+    asked = spark.createDataFrame([("s", "1")], "schema_name string, id string")
+    assert [(r.removed, r.kept) for r in cleaned.erase(lines, asked, "people").collect()] == [(1, 1)] * 40
+    written = [path.rsplit("/", 1)[1] for path in glob.glob(f"{scratch_dir}/cleaned/*/*/*/*/part-*.parquet")]
+    assert len(written) == 40 and len({name.split("-")[1] for name in written}) > 1

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.bag import join_by_backup
+from tidemark.plans import publish
 from tidemark.session import run_folder
 from tidemark.sources import hadoop
 
@@ -52,16 +53,27 @@ class CleanedFiles:
         mine = mine.filter(F.col("table_name") == table_name).withColumn("id", F.when(F.instr("line", "|") > 0, F.substring_index("line", "|", 1)))
         wanted = requests.select("schema_name", "id").distinct()
         hit = mine.join(wanted, ["schema_name", "id"], "left_semi").groupBy(*FILE).agg(F.count(F.lit(1)).alias("removed"))
+        # A large file is dealt into several parts, a small one stays whole.
+        parts = (F.floor(F.sum(F.octet_length("line") + 1) / publish.TARGET_FILE_BYTES) + 1).alias("parts")
+        hit = hit.join(mine.groupBy(*FILE).agg(parts), list(FILE))
         hit.write.parquet(f"{work}/files")  # names and numbers only
         hit = self.spark.read.parquet(f"{work}/files")
         if hit.isEmpty():
-            return hit.withColumn("kept", F.lit(0).cast("bigint"))
-        left = join_by_backup(mine, hit.select(*FILE), "left_semi", on=FILE).join(wanted, ["schema_name", "id"], "left_anti")
-        rows = left.select("line", F.lit(None).cast("bigint").alias("removed"), *FILE).unionByName(
-            hit.select(F.lit(None).cast("string").alias("line"), "removed", *FILE)
+            return hit.drop("parts").withColumn("kept", F.lit(0).cast("bigint"))
+        left = join_by_backup(mine, hit.select(*FILE, "parts"), on=FILE).join(wanted, ["schema_name", "id"], "left_anti")
+        part = F.pmod(F.xxhash64("line", F.spark_partition_id()), F.col("parts")).alias("_part")
+        rows = left.select("line", F.lit(None).cast("bigint").alias("removed"), *FILE, part).unionByName(
+            hit.select(F.lit(None).cast("string").alias("line"), "removed", *FILE, F.lit(0).cast("bigint").alias("_part"))
         )
-        rows.withColumn("run_id", F.lit(run_id)).hint("rebalance", *FILE).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy(*FILE).parquet(self.root)
+        # The tasks grow in number with the files: creating one takes longer than filling a small one.
+        tasks = max(self.spark.sparkContext.defaultParallelism, hit.agg(F.sum("parts")).first()[0] // publish.FOLDERS_PER_TASK)
+        rows = rows.withColumn("run_id", F.lit(run_id)).repartition(tasks, *FILE, "_part").drop("_part")
+        if hadoop.exists(self.spark, self.root):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*FILE).parquet(self.root)
+        else:
+            # Nothing to replace yet: one move puts all files in place, where an overwrite goes from folder to folder.
+            rows.write.partitionBy(*FILE).parquet(f"{self.root}-{run_id}")
+            hadoop.move_into_place(self.spark, f"{self.root}-{run_id}", self.root)
         return self.stored().filter(F.col("run_id") == run_id).groupBy(*FILE).agg(
             F.sum("removed").alias("removed"), F.count_if(F.col("removed").isNull()).alias("kept")
         )
