@@ -65,6 +65,22 @@ def test_earlier_index_is_read_as_fingerprints_only(spark, scratch_dir):
     assert any(s.startswith("struct<fingerprint:string,line:string,copies:bigint") for s in read), read
 
 
+def test_backup_named_by_many_pairs_is_shuffled_once(spark):
+    """Made-up index of three days; the last one is compared with both others, and with itself."""
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    held = {"a": [0, 2], "b": [1, 2], "c": [2], "d": [0, 1, 2], "e": [0]}
+    index = spark.createDataFrame(
+        [("s", "t", days[i], f"f{x}", x, i + 1) for x, there in held.items() for i in there],
+        "schema_name string, table_name string, snapshot_date date, fingerprint string, line string, copies bigint")
+    asked = [(0, 2), (1, 2), (2, 2), (1, 0), (0, 2)]
+    pairs = spark.createDataFrame([(i, "s", "t", days[p], days[c]) for i, (p, c) in enumerate(asked)],
+                                  "pair_id bigint, schema_name string, table_name string, prev_date date, curr_date date")
+    deltas = pair_deltas_from_index(index, pairs)
+    assert "hashpartitioning(pair_id" not in _plan(deltas)
+    got = sorted((r.pair_id, r.line, r.copies) for r in deltas.collect())
+    assert got == sorted((i, x, c + 1) for i, (p, c) in enumerate(asked) for x, there in held.items() if c in there and p not in there)
+
+
 def test_hot_fingerprint_in_typed_diff_is_split_across_tasks(spark):
     from tidemark.operators import typed
 
