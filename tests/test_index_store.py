@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,13 @@ def test_foreign_algorithm_and_interrupted_builds_are_not_trusted(spark, scratch
     lines = [r.line for r in store.read(spark.createDataFrame([KEY], "schema_name string, table_name string, "
                                                                      "snapshot_date date")).collect()]
     assert lines and "torn line" not in lines
+
+
+def test_counted_lines_get_their_fingerprint_when_stored(spark, scratch_dir):
+    """Made-up lines of one backup."""
+    store = IndexStore(spark, f"{scratch_dir}/index")
+    keys = "schema_name string, table_name string, snapshot_date date"
+    listing = spark.createDataFrame([(*KEY, "1:2:3", dt.datetime(2024, 5, 8), 9)], f"{keys}, listing_digest string, newest_file timestamp_ntz, size bigint")
+    store.add(spark.createDataFrame([(*KEY, "1|a", 2), (*KEY, "", 1)], f"{keys}, line string, copies bigint"), listing, "r1")
+    assert {(r.line, r.copies, r.fingerprint) for r in store.read().collect()} == {
+        (line, n, hashlib.sha256(line.encode()).hexdigest()) for line, n in (("1|a", 2), ("", 1))}
