@@ -72,3 +72,17 @@ def test_counted_lines_get_their_fingerprint_when_stored(spark, scratch_dir):
     store.add(spark.createDataFrame([(*KEY, "1|a", 2), (*KEY, "", 1)], f"{keys}, line string, copies bigint"), listing, "r1")
     assert {(r.line, r.copies, r.fingerprint) for r in store.read().collect()} == {
         (line, n, hashlib.sha256(line.encode()).hexdigest()) for line, n in (("1|a", 2), ("", 1))}
+
+
+def test_small_backups_of_one_day_share_a_file(spark, scratch_dir):
+    """Made-up backups of 30 tables on two days, one line each; one name begins with another's."""
+    store = IndexStore(spark, f"{scratch_dir}/index")
+    keys = "schema_name string, table_name string, snapshot_date date"
+    backups = [("s", f"t{i}", dt.date(2024, 5, d)) for i in range(30) for d in (1, 2)]
+    listing = spark.createDataFrame([(*b, "1:2:3", dt.datetime(2024, 5, 3), 9) for b in backups], f"{keys}, listing_digest string, newest_file timestamp_ntz, size bigint")
+    store.add(spark.createDataFrame([(*b, f"{b[1]}/x|{b[2].day}", 2) for b in backups], f"{keys}, line string, copies bigint"), listing, "r1")
+    assert len(spark.read.parquet(store.data_path).inputFiles()) == 2
+    assert {(r.schema_name, r.table_name, r.snapshot_date, r.line) for r in store.read().collect()} == {(*b, f"{b[1]}/x|{b[2].day}") for b in backups}
+    one = store.read(spark.createDataFrame([backups[3]], keys))
+    assert [(r.table_name, r.line) for r in one.collect()] == [("t1", "t1/x|2")]
+    assert {(r.line_count, r.distinct_lines) for r in store.manifest().collect()} == {(2, 1)}
