@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tidemark.operators.diff import pair_deltas_from_index
-from tidemark.plans import deltas, members, reports, stored
+from tidemark.plans import deltas, index_store, members, reports, stored
 from tidemark.plans.index_store import IndexStore
 from tidemark.sources.tables import read_backup_tables
 
@@ -81,6 +81,21 @@ def test_backup_named_by_many_pairs_is_shuffled_once(spark):
     assert got == sorted((i, x, c + 1) for i, (p, c) in enumerate(asked) for x, there in held.items() if c in there and p not in there)
 
 
+def test_comparison_has_more_tasks_for_more_lines(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(index_store, "LINES_PER_TASK", 10)
+    store = IndexStore(spark, f"{scratch_dir}/index")
+    built = store.ensure(read_backup_tables(spark, sf_dir("sf0.001")), days=[P, C])
+    lines = built.agg(F.sum("distinct_lines")).first()[0]
+    tasks = store.comparison_tasks(built)
+    assert tasks == -(-lines // 10) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = built.filter(F.col("snapshot_date") == C).select(
+        F.xxhash64("schema_name", "table_name").alias("pair_id"), "schema_name", "table_name", F.lit(P).alias("prev_date"),
+        F.lit(C).alias("curr_date"))
+    plan = _plan(pair_deltas_from_index(store.read(), pairs, tasks))
+    # Each side is shuffled once, into that many parts.
+    assert [part.split("), ")[0].split(", ")[-1] for part in plan.split("Exchange hashpartitioning(")[1:]].count(str(tasks)) == 2
+
+
 def test_hot_fingerprint_in_typed_diff_is_split_across_tasks(spark):
     from tidemark.operators import typed
 
