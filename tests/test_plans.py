@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
-from tidemark.operators.diff import pair_deltas_from_index
+from tidemark.operators.diff import pair_deltas_from_index, pair_deltas_from_lines
 from tidemark.plans import deltas, index_store, members, reports, stored
 from tidemark.plans.index_store import IndexStore
-from tidemark.sources.tables import read_backup_tables
+from tidemark.sources.tables import BackupSource, read_backup_tables
 
 P, C = dt.date(2024, 5, 9), dt.date(2024, 5, 12)
 F0, L0 = dt.date(2024, 5, 1), dt.date(2024, 5, 21)
@@ -96,6 +96,18 @@ def test_comparison_has_more_tasks_for_more_lines(spark, scratch_dir, monkeypatc
     assert [part.split("), ")[0].split(", ")[-1] for part in plan.split("Exchange hashpartitioning(")[1:]].count(str(tasks)) == 2
 
 
+def test_deltas_from_lines_count_repeats_before_the_only_shuffle(spark):
+    """Made-up backups of two days, compared both ways and with themselves."""
+    rows = [(P, "a"), (P, "a"), (P, "b"), (P, ""), (C, "a"), (C, "c"), (C, "c"), (C, None), (C, "")]
+    lines = spark.createDataFrame([(day, "s", "t", "part-0", line) for day, line in rows],
+                                  "snapshot_date date, schema_name string, table_name string, file_name string, line string")
+    pairs = spark.createDataFrame([(0, "s", "t", P, C), (1, "s", "t", C, P), (2, "s", "t", C, C), (3, "s", "none", P, C)],
+                                  "pair_id bigint, schema_name string, table_name string, prev_date date, curr_date date")
+    deltas = pair_deltas_from_lines(BackupSource(lines, files=lines), pairs)
+    assert _plan(deltas).count("Exchange hashpartitioning") == 1
+    assert {(r.pair_id, r.line, r.copies) for r in deltas.collect()} == {(0, "c", 2), (0, None, 1), (1, "b", 1)}
+
+
 def test_hot_fingerprint_in_typed_diff_is_split_across_tasks(spark):
     from tidemark.operators import typed
 
